@@ -1,0 +1,13 @@
+"""The visit statistics job agrees with its plain SQL statement on stored tables."""
+
+import pytest
+
+from roamlytics.plans import sql, travel
+from tests.conftest import assert_same_rows, duck_rows
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_medium", "odd_dir"])
+def test_visit_stats_matches_sql(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    got = travel.run_visit_stats(spark, path).collect()
+    assert_same_rows(got, duck_rows(path, sql.statement("visit_stats")))
