@@ -8,16 +8,19 @@ A plain ``Window.partitionBy(key)`` would put every observation of a key in one
 key may hold a third of all rows, so that task would not finish.  Instead the series is
 cut into fixed time buckets and partitioned by ``(key, bucket)``:
 
-1. observations are deduplicated and counted per ``(key, bucket, time, state)``;
-2. a small per-bucket summary (last state, item count, last time) is scanned per key to
-   give each bucket the state just before it and the items before it;
-3. within each bucket a window finds run starts (state differs from the previous one)
-   and running item counts;
-4. a second small summary of the first run start per bucket gives the start that follows
-   each bucket's last run, which closes it.
+1. observations are shuffled once by ``(key, bucket)`` and deduplicated per
+   ``(time, state)`` with a distinct item count;
+2. one ordered pass per bucket marks the bucket's first observation and every in-bucket
+   change of state ("candidates"), with the running item count and the next candidate;
+3. the first candidate of each bucket doubles as the bucket summary (last state, item
+   total, first change); a scan of these summaries per key (one row per active bucket)
+   gives each bucket the state just before it, the items before it and the first run
+   start after it;
+4. candidates joined to their bucket's summary become run starts, and each start ends
+   at the next start, within the bucket or after it, or at the key's last observation.
 
-The observations are shuffled once; only the per-bucket summaries, whose size is bounded
-by keys times active buckets, are shuffled by key.
+Only the per-bucket summaries are shuffled by key; their size per key is bounded by the
+number of active buckets, never by the number of observations.
 """
 
 from __future__ import annotations
@@ -49,40 +52,48 @@ def detect_runs(points: DataFrame, key: str, time: str, state: str, item: str,
     # Distinct items per observed (time, state); copies of an item collapse here.
     pts = obs.groupBy("k", "b", "e", "s").agg(F.min("t").alias("t"), F.count_distinct("i").alias("n"))
 
+    ordered = Window.partitionBy("k", "b").orderBy("e", "s")
+    whole_bucket = Window.partitionBy("k", "b")
+    point = F.struct("e", "t", "s", "cum")
+    candidates = (pts.select(
+        "k", "b", "e", "t", "s",
+        F.lag("s").over(ordered).alias("prev"),
+        F.coalesce(F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("cum"),
+        F.max(F.struct("e", "s", "t")).over(whole_bucket).alias("bucket_last"),
+        F.sum("n").over(whole_bucket).alias("bucket_n"))
+        .where(F.col("prev").isNull() | (F.col("prev") != F.col("s")))
+        .withColumn("next", F.lead(point).over(ordered)))
+
     per_key = Window.partitionBy("k").orderBy("b")
     whole_key = Window.partitionBy("k")
-    buckets = (pts.groupBy("k", "b")
-               .agg(F.max(F.struct("e", "s", "t")).alias("last"), F.sum("n").alias("nb"))
-               .select("k", "b",
-                       F.lag("last.s").over(per_key).alias("prev_s"),
-                       F.coalesce(F.sum("nb").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
+    later_first = Window.partitionBy("k").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    first_start = (F.when(F.col("prev_last").isNull() | (F.col("prev_last") != F.col("s")),
+                          F.struct("e", "t", "s", F.col("n_before").alias("cum")))
+                   .otherwise(F.struct(F.col("next.e").alias("e"), F.col("next.t").alias("t"),
+                                       F.col("next.s").alias("s"),
+                                       (F.col("n_before") + F.col("next.cum")).alias("cum"))))
+    summary = (candidates.where(F.col("prev").isNull())
+               .select("k", "b", "e", "t", "s", "next",
+                       F.lag("bucket_last.s").over(per_key).alias("prev_last"),
+                       F.coalesce(F.sum("bucket_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
                                   F.lit(0)).alias("n_before"),
-                       F.max("last.e").over(whole_key).alias("key_last_e"),
-                       F.max("last.t").over(whole_key).alias("key_last_t"),
-                       F.sum("nb").over(whole_key).alias("key_n")))
-
-    in_bucket = Window.partitionBy("k", "b").orderBy("e", "s")
-    marked = (pts.join(buckets, ["k", "b"])
-              .select("k", "b", "e", "t", "s", "key_last_e", "key_last_t", "key_n",
-                      F.coalesce(F.lag("s").over(in_bucket), F.col("prev_s")).alias("prev"),
-                      (F.col("n_before") + F.coalesce(
-                          F.sum("n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-                          F.lit(0))).alias("cum")))
-    starts = (marked.where(F.col("prev").isNull() | (F.col("prev") != F.col("s")))
-              .select("k", "b", "e", "t", "s", "cum", "key_last_e", "key_last_t", "key_n",
-                      F.lead(F.struct("e", "t", "s", "cum")).over(in_bucket).alias("nxt")))
-
-    first_starts = (starts.groupBy("k", "b")
-                    .agg(F.min(F.struct("e", "t", "s", "cum")).alias("first"))
-                    .select("k", "b", F.lead("first").over(per_key).alias("next_bucket")))
+                       F.max("bucket_last").over(whole_key).alias("key_last"),
+                       F.sum("bucket_n").over(whole_key).alias("key_n"))
+               .withColumn("first_start", F.when(F.col("next").isNotNull() | (
+                   F.col("prev_last").isNull() | (F.col("prev_last") != F.col("s"))), first_start))
+               .withColumn("after", F.last("first_start", ignorenulls=True).over(later_first))
+               .select("k", "b", "prev_last", "n_before", "key_last", "key_n", "after"))
 
-    runs = starts.join(first_starts, ["k", "b"])
-    nxt = F.coalesce(F.col("nxt"), F.col("next_bucket"))
-    end_e = F.coalesce(nxt["e"], F.col("key_last_e"))
-    return runs.select(
+    starts = (candidates.join(summary, ["k", "b"])
+              .where(F.col("prev").isNotNull() | F.col("prev_last").isNull() | (F.col("prev_last") != F.col("s"))))
+    local_next = F.when(F.col("next").isNotNull(), F.struct(
+        F.col("next.e").alias("e"), F.col("next.t").alias("t"), F.col("next.s").alias("s"),
+        (F.col("n_before") + F.col("next.cum")).alias("cum")))
+    nxt = F.coalesce(local_next, F.col("after"))
+    return starts.select(
         F.col("k").alias(key), F.col("s").alias(state),
         F.col("t").alias("start_at"),
-        F.coalesce(nxt["t"], F.col("key_last_t")).alias("end_at"),
-        (end_e - F.col("e")).alias("seconds"),
-        (F.coalesce(nxt["cum"], F.col("key_n")) - F.col("cum")).alias("items"),
+        F.coalesce(nxt["t"], F.col("key_last.t")).alias("end_at"),
+        (F.coalesce(nxt["e"], F.col("key_last.e")) - F.col("e")).alias("seconds"),
+        (F.coalesce(nxt["cum"], F.col("key_n")) - F.col("n_before") - F.col("cum")).alias("items"),
         nxt["s"].alias("next_state"))

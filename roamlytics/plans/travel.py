@@ -26,7 +26,8 @@ STATS_COLUMNS = ["visits", "max_days", "min_days", "avg_days", "total_days"]
 def visits(photo_df: DataFrame, place_df: DataFrame, trim: bool = True,
            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per visit: owner, country, start_at, end_at, seconds, photos, next_country."""
-    placed = placed_photos(photo_df, place_name_countries(place_df, trim=trim))
+    # Copies of a place only repeat photo rows, which run detection collapses.
+    placed = placed_photos(photo_df, place_name_countries(place_df, trim=trim, unique=False))
     return visits_of_placed(placed, bucket_seconds)
 
 

@@ -45,16 +45,17 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_lines").select(*LANDED_COLUMNS)
 
 
-def place_name_countries(place_df: DataFrame, trim: bool = True) -> DataFrame:
-    """One row per place_id with its name country; places without one are dropped.
+def place_name_countries(place_df: DataFrame, trim: bool = True, unique: bool = True) -> DataFrame:
+    """Place ids with their name country; places without one are dropped.
 
     With ``trim=False`` the country is the raw text after the last comma, leading space
-    and all, so ``' France'`` and ``'France'`` are different keys.
+    and all, so ``' France'`` and ``'France'`` are different keys.  With ``unique=False``
+    copies of a place row are kept, for callers that collapse copies later anyway.
     """
     country = name_country("place_name") if trim else name_country_raw("place_name")
-    return (place_df.select("place_id", country.alias("country"))
-            .where(F.col("country").isNotNull() & (F.col("country") != ""))
-            .dropDuplicates(["place_id"]))
+    lookup = (place_df.select("place_id", country.alias("country"))
+              .where(F.col("country").isNotNull() & (F.col("country") != "")))
+    return lookup.dropDuplicates(["place_id"]) if unique else lookup
 
 
 def place_url_countries(place_df: DataFrame) -> DataFrame:
