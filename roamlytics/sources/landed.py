@@ -33,14 +33,10 @@ RATING_HEADER = "userId,movieId,rating,timestamp"
 LINE_KEYS = ["path", "line_no", "landed_at"]
 
 
-def _feed(lines: DataFrame, feed: str) -> DataFrame:
-    return (lines.where(F.col("feed") == feed)
-            .select(*LINE_KEYS, "line", drop_trailing_cr("line").alias("_text")))
-
-
-def _split(lines: DataFrame, feed: str, header: str, n_fields: int, csv: bool) -> DataFrame:
-    """Lines of one feed with their fields and the reason they are rejected (null if kept)."""
-    df = _feed(lines, feed)
+def _split(lines: DataFrame, feed: str) -> DataFrame:
+    """Lines with their fields (``_f``) and the reason they are rejected (``_reason``, null if kept)."""
+    header, n_fields, csv = _FEEDS[feed]
+    df = lines.withColumn("_text", drop_trailing_cr("line"))
     df = df.withColumn("_f", csv_fields("_text") if csv else tab_fields("_text"))
     reason = (F.when(F.col("_text") == "", "blank")
               .when(F.col("_text") == header, "header")
@@ -48,34 +44,49 @@ def _split(lines: DataFrame, feed: str, header: str, n_fields: int, csv: bool) -
     return df.withColumn("_reason", reason)
 
 
+def _of_feed(lines: DataFrame, feed: str) -> DataFrame:
+    return lines.where(F.col("feed") == feed).select(*LINE_KEYS, "line")
+
+
 def quarantine(lines: DataFrame, feed: str) -> DataFrame:
-    """Rejected lines of a feed: path, line_no, landed_at, the line as stored, reason."""
-    spec = _FEEDS[feed]
-    df = _split(lines, feed, spec[0], spec[1], spec[2])
+    """Rejected landed lines of a feed: path, line_no, landed_at, the line as stored, reason."""
+    df = _split(_of_feed(lines, feed), feed)
     return df.where(F.col("_reason").isNotNull()).select(*LINE_KEYS, "line", F.col("_reason").alias("reason"))
 
 
-def _kept(lines: DataFrame, feed: str) -> DataFrame:
-    spec = _FEEDS[feed]
-    return _split(lines, feed, spec[0], spec[1], spec[2]).where(F.col("_reason").isNull())
+def parse_lines(lines: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
+    """Typed records of one feed from a frame with a ``line`` column; rejected lines dropped.
+
+    ``keep`` names columns of ``lines`` carried through (for example the line keys).
+    Ratings keep their rating text as ``rating_text`` beside the parsed ``rating``.
+    """
+    keep = keep or []
+    f = F.col("_f")
+    kept = _split(lines, feed).where(F.col("_reason").isNull())
+    if feed == "photos":
+        cols = [f[0].alias("photo_id"), f[1].alias("owner"), f[2].alias("tags"), f[3].alias("date_taken"),
+                f[4].alias("place_id"), int_or_null(f[5]).alias("accuracy")]
+    elif feed == "places":
+        cols = [f[0].alias("place_id"), f[1].alias("woe_id"), decimal_or_null(f[2]).alias("latitude"),
+                decimal_or_null(f[3]).alias("longitude"), f[4].alias("place_name"),
+                int_or_null(f[5]).alias("place_type_id"), f[6].alias("place_url"),
+                name_country(f[4]).alias("country")]
+    elif feed == "movies":
+        cols = [f[0].alias("movie_id"), f[1].alias("title"), f[2].alias("genres")]
+    else:
+        cols = [f[0].alias("user_id"), f[1].alias("movie_id"), decimal_or_null(f[2]).alias("rating"),
+                long_or_null(f[3]).alias("timestamp"), f[2].alias("rating_text")]
+    return kept.select(*keep, *cols)
 
 
 def scan_photos(lines: DataFrame) -> DataFrame:
     """Typed photo records, one per kept line (a file landed twice gives its rows twice)."""
-    f = F.col("_f")
-    return _kept(lines, "photos").select(
-        *LINE_KEYS, f[0].alias("photo_id"), f[1].alias("owner"), f[2].alias("tags"),
-        f[3].alias("date_taken"), f[4].alias("place_id"), int_or_null(f[5]).alias("accuracy"))
+    return parse_lines(_of_feed(lines, "photos"), "photos", LINE_KEYS)
 
 
 def scan_places_lines(lines: DataFrame) -> DataFrame:
     """Typed place records, one per kept line, with the trimmed name country."""
-    f = F.col("_f")
-    return _kept(lines, "places").select(
-        *LINE_KEYS, f[0].alias("place_id"), f[1].alias("woe_id"),
-        decimal_or_null(f[2]).alias("latitude"), decimal_or_null(f[3]).alias("longitude"),
-        f[4].alias("place_name"), int_or_null(f[5]).alias("place_type_id"), f[6].alias("place_url"),
-        name_country(f[4]).alias("country"))
+    return parse_lines(_of_feed(lines, "places"), "places", LINE_KEYS)
 
 
 def scan_places(lines: DataFrame) -> DataFrame:
@@ -84,31 +95,15 @@ def scan_places(lines: DataFrame) -> DataFrame:
     return latest_per_key(scan_places_lines(lines), ["place_id"], LINE_KEYS, cols)
 
 
-def scan_movies_lines(lines: DataFrame) -> DataFrame:
-    f = F.col("_f")
-    return _kept(lines, "movies").select(*LINE_KEYS, f[0].alias("movie_id"), f[1].alias("title"),
-                                         f[2].alias("genres"))
-
-
 def scan_movies(lines: DataFrame) -> DataFrame:
     """One movie per movie_id; quoted titles keep their commas; headers skipped."""
-    return latest_per_key(scan_movies_lines(lines), ["movie_id"], LINE_KEYS, ["movie_id", "title", "genres"])
+    rows = parse_lines(_of_feed(lines, "movies"), "movies", LINE_KEYS)
+    return latest_per_key(rows, ["movie_id"], LINE_KEYS, ["movie_id", "title", "genres"])
 
 
 def scan_ratings(lines: DataFrame) -> DataFrame:
     """Typed ratings, one per kept line; an unreadable rating or timestamp becomes null."""
-    f = F.col("_f")
-    return _kept(lines, "ratings").select(
-        *LINE_KEYS, f[0].alias("user_id"), f[1].alias("movie_id"),
-        decimal_or_null(f[2]).alias("rating"), long_or_null(f[3]).alias("timestamp"))
-
-
-def scan_ratings_text(lines: DataFrame) -> DataFrame:
-    """Kept rating lines with the rating left as text, for jobs that count every row."""
-    f = F.col("_f")
-    return _kept(lines, "ratings").select(
-        *LINE_KEYS, f[0].alias("user_id"), f[1].alias("movie_id"), f[2].alias("rating"),
-        long_or_null(f[3]).alias("timestamp"))
+    return parse_lines(_of_feed(lines, "ratings"), "ratings", LINE_KEYS).drop("rating_text")
 
 
 # feed -> (header line, field count, comma-separated with quotes?)
