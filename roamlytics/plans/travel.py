@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlytics.functions import epoch_seconds, year_month
+from roamlytics.functions import epoch_seconds, parse_taken_at, year_month
 from roamlytics.operators.runs import DEFAULT_BUCKET_SECONDS, detect_runs
 from roamlytics.operators.topk import top_k, top_k_per_group
+from roamlytics.session import work_dir
 from roamlytics.sources import tables
 from roamlytics.sources.tables import place_name_countries, placed_photos
 
@@ -218,3 +219,47 @@ def run_user_travel_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stay_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stay_length_quantiles(_visits(spark, folder))
+
+
+# ---- the timeline job with every stage saved --------------------------------------------
+
+TIMELINE_SCHEMA = "owner string, timeline array<struct<date_taken:string,country:string>>"
+JOINED_SCHEMA = "owner string, date_taken string, country string"
+
+
+def timelines_with_stages(photo_df: DataFrame, place_df: DataFrame, out_dir: str) -> DataFrame:
+    """The timeline job saving each stage as JSON lines under ``out_dir``.
+
+    Stages: ``raw_photos`` (every photo row as read), ``place_lookup`` (place_id and
+    trimmed name country), ``joined`` (owner, date_taken, country), ``by_date`` (joined
+    rows ordered by parsed time), ``by_owner`` (ordered by owner, time, country) and
+    ``timelines``.  The join is computed once: later stages read the written ``joined``
+    stage.  Ordered stages are globally sorted, so reading their files and lines in
+    order gives the rows in order.  Returns the timelines as read back.
+    """
+    spark = photo_df.sparkSession
+
+    def path(stage: str) -> str:
+        return f"{out_dir}/{stage}"
+
+    photo_df.write.mode("errorifexists").json(path("raw_photos"))
+    lookup = place_name_countries(place_df)
+    lookup.write.mode("errorifexists").json(path("place_lookup"))
+    photo_df.select("owner", "date_taken", "place_id").join(lookup, "place_id").select(
+        "owner", "date_taken", "country").write.mode("errorifexists").json(path("joined"))
+    joined = (spark.read.schema(JOINED_SCHEMA).json(path("joined"))
+              .withColumn("taken_at", parse_taken_at("date_taken")).where(F.col("taken_at").isNotNull()))
+    (joined.orderBy("taken_at", "country", "owner", "date_taken").drop("taken_at")
+     .write.mode("errorifexists").json(path("by_date")))
+    (joined.orderBy("owner", "taken_at", "country", "date_taken").drop("taken_at")
+     .write.mode("errorifexists").json(path("by_owner")))
+    entry = F.struct("taken_at", "country", "date_taken")
+    (joined.groupBy("owner").agg(F.sort_array(F.collect_list(entry)).alias("_t"))
+     .select("owner", F.transform("_t", lambda x: F.struct(
+         x["date_taken"].alias("date_taken"), x["country"].alias("country"))).alias("timeline"))
+     .write.mode("errorifexists").json(path("timelines")))
+    return spark.read.schema(TIMELINE_SCHEMA).json(path("timelines"))
+
+
+def run_visit_stage_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines_with_stages(*_inputs(spark, folder), work_dir(spark, "visit_stage_outputs"))
