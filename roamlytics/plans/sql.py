@@ -11,12 +11,26 @@ from __future__ import annotations
 from importlib import resources
 
 
+INCLUDE = "-- include: "
+
+
+def _text(name: str) -> str:
+    return resources.files("roamlytics.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
 def statement(job: str) -> str:
-    """The SQL text stating what ``job`` returns."""
-    return resources.files("roamlytics.plans").joinpath("sql", f"{job}.sql").read_text()
+    """The SQL text stating what ``job`` returns.
+
+    A line ``-- include: NAME`` is replaced by the text of ``NAME.sql``; shared common
+    table expressions (such as the visits) live in files whose names start with ``_``.
+    """
+    lines = []
+    for line in _text(job).splitlines():
+        lines.append(statement(line[len(INCLUDE):].strip()) if line.startswith(INCLUDE) else line)
+    return "\n".join(lines)
 
 
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement."""
     folder = resources.files("roamlytics.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
