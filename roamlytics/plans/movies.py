@@ -179,3 +179,7 @@ def run_ratings_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_popular_movies_approx(spark: SparkSession, folder: str) -> DataFrame:
     return popular_movies(tables.ratings(spark, folder))
+
+
+def run_genre_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_movie_counts(*_mr(spark, folder)).select("genre", "movie_id", "title", "n_ratings")

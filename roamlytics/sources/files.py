@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     to handle.  The schema is fixed: one string column.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema("value string").option("lineSep", "\n").text(paths).select(
-        F.col("value").alias("line"))
+    # One scan packs all distinct paths into partitions; Spark lists a repeated path once,
+    # so each further repetition level is one more scan of the paths repeated that often.
+    times = Counter(paths)
+    distinct = list(dict.fromkeys(paths))
+    scans = []
+    for level in range(max(times.values())):
+        chosen = [p for p in distinct if times[p] > level]
+        scans.append(spark.read.schema("value string").option("lineSep", "\n").text(chosen))
+    lines = reduce(DataFrame.unionByName, scans)
+    return lines.select(F.col("value").alias("line"))
 
 
 def write_text_table(df: DataFrame, out_dir: str, sep: str = "\t") -> None:
