@@ -48,6 +48,9 @@ def detect_runs(points: DataFrame, key: str, time: str, state: str, item: str,
                          F.col(item).alias("i"))
            .withColumn("e", epoch_seconds("t"))
            .withColumn("b", F.floor(F.col("e") / F.lit(bucket_seconds)))
+           # Stated here so both uses of the shuffle below carry the same filters and
+           # Spark reuses one shuffle instead of inferring them differently per branch.
+           .where(F.col("k").isNotNull() & F.col("b").isNotNull() & F.col("s").isNotNull())
            .repartition("k", "b"))
     # Distinct items per observed (time, state); copies of an item collapse here.
     pts = obs.groupBy("k", "b", "e", "s").agg(F.min("t").alias("t"), F.count_distinct("i").alias("n"))

@@ -20,29 +20,41 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 LANDED_COLUMNS = ["feed", "path", "line_no", "line", "landed_at"]
 
 
+# Fixed schemas of the stored tables; reading with them skips schema inference.
+SCHEMAS = {
+    "photos": "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int",
+    "places": ("place_id string, woe_id string, latitude double, longitude double, place_name string, "
+               "place_type_id int, place_url string"),
+    "movies": "movie_id string, title string, genres string",
+    "ratings": "user_id string, movie_id string, rating string, timestamp bigint",
+    "landed_lines": "feed string, path string, line_no bigint, line string, landed_at timestamp_ntz",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as Parquet under ``folder``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """The table ``name`` stored as Parquet under ``folder``, with its fixed schema if known."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def photos(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "photos").select(*PHOTO_COLUMNS)
+    return read_table(spark, folder, "photos")
 
 
 def places(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "places").select(*PLACE_COLUMNS)
+    return read_table(spark, folder, "places")
 
 
 def movies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "movies").select(*MOVIE_COLUMNS)
+    return read_table(spark, folder, "movies")
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ratings").select(*RATING_COLUMNS)
+    return read_table(spark, folder, "ratings")
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landed_lines").select(*LANDED_COLUMNS)
+    return read_table(spark, folder, "landed_lines")
 
 
 def place_name_countries(place_df: DataFrame, trim: bool = True, unique: bool = True) -> DataFrame:
