@@ -7,6 +7,7 @@ pipeline of them can be rerun and ends with the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PHOTO_TABLE_COLUMNS = ("photo_id STRING, owner STRING, tags STRING, date_taken STRING, "
                        "place_id STRING, accuracy INT")
@@ -27,18 +28,27 @@ def drop_objects(spark: SparkSession, db: str, tables: tuple[str, ...] = (), vie
 
 
 def declare_photo_table(spark: SparkSession, db: str, table: str, folder: str) -> DataFrame:
-    """Declare an external tab-separated photo table over ``folder`` and return it by name.
+    """Declare an external tab-separated photo table over ``folder`` and return all of it.
 
-    No quoting and no header handling: every non-blank line is a row, missing trailing
-    fields are null, fields past the sixth are ignored and ``accuracy`` is null unless an
-    integer.  Dropping the table leaves the files in place.
+    No quoting and no header handling: every non-blank line is a row, an empty field is
+    empty text, missing trailing fields are null, fields past the sixth are ignored and
+    ``accuracy`` is null unless an integer.  Dropping the table leaves the files in place.
+
+    Spark's delimited reader cannot tell an empty field from a missing one, so the table
+    also keeps, in ``_line``, the raw text of every line that is not a clean six-field
+    record; such rows take their text fields from that line, and clean rows read a null
+    text field as the empty field it was.
     """
     spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
-    spark.sql(f"""CREATE TABLE {db}.{table} ({PHOTO_TABLE_COLUMNS})
+    spark.sql(f"""CREATE TABLE {db}.{table} ({PHOTO_TABLE_COLUMNS}, _line STRING)
                   USING csv OPTIONS (sep '\t', quote '', escape '', header 'false', mode 'PERMISSIVE',
-                                   recursiveFileLookup 'true')
+                                     columnNameOfCorruptRecord '_line', recursiveFileLookup 'true')
                   LOCATION '{folder}'""")
-    return spark.table(f"{db}.{table}")
+    rows = spark.table(f"{db}.{table}")
+    fields = F.split(F.col("_line"), "\t", -1)
+    text = [F.when(F.col("_line").isNull(), F.coalesce(F.col(c), F.lit(""))).otherwise(F.get(fields, i)).alias(c)
+            for i, c in enumerate(["photo_id", "owner", "tags", "date_taken", "place_id"])]
+    return rows.select(*text, "accuracy")
 
 
 def overwrite_lookup_table(spark: SparkSession, db: str, table: str, rows: DataFrame) -> DataFrame:
