@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlytics.functions import decimal_or_null, name_country, tag_list
+from roamlytics.functions import decimal_or_null, name_country_raw, strip_ws, tag_list
 from roamlytics.operators.latest import latest_per_key
 from roamlytics.operators.topk import top_k_per_group
 from roamlytics.plans.photos import unique_photos
@@ -73,13 +73,18 @@ def test_actuals(rating_df: DataFrame) -> DataFrame:
 
 
 def photo_tags_and_labels(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
-    """Distinct photos with at least one tag: photo_id, tags (array) and label (country or null)."""
-    countries = (place_df.select("place_id", name_country("place_name").alias("label"))
-                 .dropDuplicates(["place_id"]))
+    """Distinct photos with at least one tag: photo_id, tags (array), placed and label.
+
+    ``placed`` tells whether the photo's place_id names a place; ``label`` is then the
+    trimmed text after the last comma of the place name (possibly empty), else null.
+    """
+    countries = (place_df.select("place_id", strip_ws(name_country_raw("place_name")).alias("label"))
+                 .dropDuplicates(["place_id"]).withColumn("placed", F.lit(True)))
     photos = (unique_photos(photo_df, ["photo_id", "tags", "place_id"])
               .select("photo_id", "place_id", tag_list("tags").alias("tags"))
               .where(F.size("tags") > 0))
-    return photos.join(countries, "place_id", "left").select("photo_id", "tags", "label")
+    return (photos.join(countries, "place_id", "left")
+            .select("photo_id", "tags", F.coalesce("placed", F.lit(False)).alias("placed"), "label"))
 
 
 def tag_country_model(photo_df: DataFrame, place_df: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -93,9 +98,8 @@ def tag_country_model(photo_df: DataFrame, place_df: DataFrame, smoothing: float
     """
     data = photo_tags_and_labels(photo_df, place_df)
     held = F.col("photo_id").endswith("7")
-    train = data.where(F.col("label").isNotNull() & ~held)
-    targets = data.where(F.col("label").isNull() | held).select(
-        "photo_id", "tags", F.col("label").isNotNull().alias("held_out"))
+    train = data.where(F.col("placed") & ~held)
+    targets = data.where(~F.col("placed") | held).select("photo_id", "tags", F.col("placed").alias("held_out"))
 
     tag_counts = (train.select("label", F.explode("tags").alias("tag"))
                   .groupBy("tag", "label").agg(F.count("*").alias("n")))

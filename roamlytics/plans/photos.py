@@ -142,12 +142,17 @@ PARTITIONED_PHOTO_SCHEMA = T.StructType([
 def store_photos_by_month(photo_df: DataFrame, out_dir: str) -> DataFrame:
     """Write deduplicated photos partitioned by year and month taken, and read them back.
 
-    Photos with an invalid date go to the null partition.  Rows are sorted by the
-    partition columns within each task so every task keeps one file open at a time.
+    Photos with an invalid date go to the null partition.  One range shuffle on
+    (year, month, photo_id) both brings copies of a photo together for deduplication
+    and gives each task a contiguous slice of months, so a task writes few files and a
+    busy month is split over several tasks.
     """
     taken = parse_taken_at("date_taken")
-    rows = (unique_photos(photo_df)
+    rows = (photo_df.select(*PHOTO_COLUMNS)
             .withColumn("year", F.year(taken)).withColumn("month", F.month(taken))
+            .repartitionByRange("year", "month", "photo_id")
+            # copies of a photo share year and month, so this is one row per photo_id
+            .dropDuplicates(["year", "month", "photo_id"])
             .sortWithinPartitions("year", "month"))
     rows.write.mode("errorifexists").partitionBy("year", "month").parquet(out_dir)
     spark = photo_df.sparkSession
