@@ -15,6 +15,7 @@ from roamlytics.functions import decimal_or_null, name_country_raw, strip_ws, ta
 from roamlytics.operators.latest import latest_per_key
 from roamlytics.operators.topk import top_k_per_group
 from roamlytics.plans.photos import unique_photos
+from roamlytics.session import checkpoint_root
 from roamlytics.sources import tables
 
 # 2012-01-01 00:00:00 UTC in epoch seconds: ratings from here on are to be predicted.
@@ -32,19 +33,23 @@ def fit_biases(train: DataFrame, movie_damping: float = 10.0, user_damping: floa
     """Damped global, movie and user offsets: rating ~ mean + movie bias + user bias.
 
     Biases are fitted by alternating damped means of the residuals (a few rounds of
-    coordinate descent); each round is two grouped aggregations and two joins.
+    coordinate descent); each round is two grouped aggregations and two joins.  Each
+    round's offsets (one row per movie or user) are checkpointed to the session's
+    checkpoint folder, so a round starts from stored offsets: the plan does not grow
+    with the rounds and a lost executor never sends the fit back to the first round.
     """
-    mean = train.agg(F.avg("rating").alias("mu"))
+    checkpoint_root(train.sparkSession)
+    mean = train.agg(F.avg("rating").alias("mu")).checkpoint()
     mu = mean.select("mu").scalar()
     movie_bias = train.groupBy("movie_id").agg(F.lit(0.0).alias("bm"))
     user_bias = train.groupBy("user_id").agg(F.lit(0.0).alias("bu"))
     for _ in range(rounds):
         r = train.join(user_bias, "user_id")
         movie_bias = r.groupBy("movie_id").agg(
-            (F.sum(F.col("rating") - mu - F.col("bu")) / (F.count("*") + movie_damping)).alias("bm"))
+            (F.sum(F.col("rating") - mu - F.col("bu")) / (F.count("*") + movie_damping)).alias("bm")).checkpoint()
         r = train.join(movie_bias, "movie_id")
         user_bias = r.groupBy("user_id").agg(
-            (F.sum(F.col("rating") - mu - F.col("bm")) / (F.count("*") + user_damping)).alias("bu"))
+            (F.sum(F.col("rating") - mu - F.col("bm")) / (F.count("*") + user_damping)).alias("bu")).checkpoint()
     return mean, movie_bias, user_bias
 
 
