@@ -50,12 +50,12 @@ def round_mean_days(total_seconds: Column, n: Column) -> Column:
     return F.floor((total_seconds + n * 4320) / (n * 8640)).cast("double") / 10
 
 
-def stats_of_visits(visit_df: DataFrame) -> DataFrame:
-    """Per owner and country: visit count and max, min, average and total days (rounded)."""
-    agg = visit_df.groupBy("owner", "country").agg(
+def stats_of_visits(visit_df: DataFrame, keys: tuple[str, ...] = ("owner", "country")) -> DataFrame:
+    """Per ``keys`` (owner and country): visit count and max, min, average and total days (rounded)."""
+    agg = visit_df.groupBy(*keys).agg(
         F.count("*").alias("visits"), F.max("seconds").alias("mx"), F.min("seconds").alias("mn"),
         F.sum("seconds").alias("total"), F.min("start_at").alias("first_start"))
-    return agg.select("owner", "country", "visits",
+    return agg.select(*keys, "visits",
                       round_days(F.col("mx")).alias("max_days"),
                       round_days(F.col("mn")).alias("min_days"),
                       round_mean_days(F.col("total"), F.col("visits")).alias("avg_days"),
@@ -68,6 +68,16 @@ def visit_stats(photo_df: DataFrame, place_df: DataFrame, trim: bool = True) ->
     return stats_of_visits(visits(photo_df, place_df, trim=trim)).drop("first_start")
 
 
+def visit_stats_by_year(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
+    """Per owner, country and calendar year a visit started: the visit statistics of that year.
+
+    A visit that runs into the next year counts, whole, in the year it started, so the
+    yearly rows of an owner and country add up to their overall visit count and days.
+    """
+    dated = visits(photo_df, place_df).withColumn("year", F.year("start_at"))
+    return stats_of_visits(dated, ("owner", "country", "year")).drop("first_start")
+
+
 def visit_summary(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
     """One row per owner: per-country statistics ordered by the owner's first visit there.
 
@@ -181,6 +191,10 @@ def run_visit_stats_reference_keys(spark: SparkSession, folder: str) -> DataFram
     return visit_stats(*_inputs(spark, folder), trim=False)
 
 
+def run_visit_stats_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_stats_by_year(*_inputs(spark, folder))
+
+
 def run_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return visit_summary(*_inputs(spark, folder))
 

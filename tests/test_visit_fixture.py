@@ -92,3 +92,24 @@ def test_summary_orders_countries_by_first_visit(spark):
     assert rows["d"] == ["France", "United States"]
     assert rows["e"] == ["France", "Japan"]
     assert "j" not in rows and "k" not in rows
+
+
+def test_yearly_stats_count_a_visit_in_its_start_year(spark):
+    # invented photos: a France visit that runs over New Year, then two Japan visits
+    shots = [("2019-12-30 00:00:00", "p1"), ("2020-01-02 00:00:00", "p1"), ("2020-01-05 00:00:00", "p2"),
+             ("2020-02-01 00:00:00", "p1"), ("2020-02-02 00:00:00", "p2"), ("2021-01-01 00:00:00", "p2")]
+    rows = [(f"y{n}", "y", "", date, place, 1) for n, (date, place) in enumerate(shots)]
+    photos = spark.createDataFrame(rows, PHOTO_SCHEMA)
+    places = spark.createDataFrame(PLACES, PLACE_SCHEMA)
+    got = {tuple(r) for r in travel.visit_stats_by_year(photos, places).collect()}
+    assert got == {("y", "France", 2019, 1, 6.0, 6.0, 6.0, 6.0),
+                   ("y", "Japan", 2020, 2, 334.0, 27.0, 180.5, 361.0),
+                   ("y", "France", 2020, 1, 1.0, 1.0, 1.0, 1.0)}
+
+
+def test_yearly_stats_add_up_to_overall(spark):
+    photos, places = fixture_frames(spark, repeat=2)
+    yearly = {}
+    for r in travel.visit_stats_by_year(photos, places).collect():
+        yearly[(r.owner, r.country)] = yearly.get((r.owner, r.country), 0) + r.visits
+    assert yearly == {(e[0], e[1]): e[2] for e in EXPECTED}
