@@ -100,14 +100,19 @@ def tag_country_model(photo_df: DataFrame, place_df: DataFrame, smoothing: float
     a country is its log prior plus, per tag of the photo, the smoothed log frequency of
     the tag among that country's tags; only countries in which some tag of the photo was
     seen are candidates, and a photo with no seen tag gets the most common country.
+
+    The tagged photos and the per (tag, country) counts are each read by several parts
+    of the fit (priors, vocabulary size, scoring), so both are checkpointed once to the
+    session's checkpoint folder rather than deduplicated and counted again per use.
     """
-    data = photo_tags_and_labels(photo_df, place_df)
+    checkpoint_root(photo_df.sparkSession)
+    data = photo_tags_and_labels(photo_df, place_df).checkpoint()
     held = F.col("photo_id").endswith("7")
     train = data.where(F.col("placed") & ~held)
     targets = data.where(~F.col("placed") | held).select("photo_id", "tags", F.col("placed").alias("held_out"))
 
     tag_counts = (train.select("label", F.explode("tags").alias("tag"))
-                  .groupBy("tag", "label").agg(F.count("*").alias("n")))
+                  .groupBy("tag", "label").agg(F.count("*").alias("n"))).checkpoint()
     vocab = tag_counts.select(F.count_distinct("tag")).scalar()
     label_totals = (train.groupBy("label").agg(F.count("*").alias("docs"))
                     .join(tag_counts.groupBy("label").agg(F.sum("n").alias("words")), "label"))
