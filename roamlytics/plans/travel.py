@@ -72,7 +72,7 @@ def visit_stats_by_year(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
     """Per owner, country and calendar year a visit started: the visit statistics of that year.
 
     A visit that runs into the next year counts, whole, in the year it started, so the
-    yearly rows of an owner and country add up to their overall visit count and days.
+    yearly visit counts of an owner and country add up to their overall count.
     """
     dated = visits(photo_df, place_df).withColumn("year", F.year("start_at"))
     return stats_of_visits(dated, ("owner", "country", "year")).drop("first_start")
