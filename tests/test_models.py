@@ -34,3 +34,25 @@ def test_tag_model_held_out_accuracy(spark, sf_medium):
     assert acc >= 0.5
     assert out.count() == out.select("photo_id").distinct().count()
     assert out.where(F.col("country").isNull()).count() == 0
+
+
+PLACE_SCHEMA = ("place_id string, woe_id string, latitude double, longitude double, place_name string, "
+                "place_type_id int, place_url string")
+PHOTO_SCHEMA = "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int"
+
+
+def test_tag_model_on_invented_photos(spark):
+    # invented places and photos; "p3" names a place whose country text is empty
+    places = spark.createDataFrame([
+        ("p1", "1", 0.0, 0.0, "Lyon, France", 7, "/France/Lyon"),
+        ("p2", "2", 0.0, 0.0, "Kyoto, Japan", 7, "/Japan/Kyoto"),
+        ("p3", "3", 0.0, 0.0, "Nowhere, ", 7, "/Nowhere"),
+    ], PLACE_SCHEMA)
+    shots = [("1", "wine cheese", "p1"), ("1", "wine cheese", "p1"), ("2", "Wine", "p1"),
+             ("3", "temple sushi", "p2"), ("4", "sushi", "p2"), ("5", "fog", "p3"), ("6", "", "p1"),
+             ("17", "wine", "p2"), ("8", "sushi", "p9"), ("9", "fog", None), ("10", "unknownword", "p9")]
+    photos = spark.createDataFrame([(i, "o", t, "2020-01-01 00:00:00", p, 1) for i, t, p in shots], PHOTO_SCHEMA)
+    got = {tuple(r) for r in models.tag_country_model(photos, places).collect()}
+    # "17" is held out and scored from wine (France only); "9" learns the empty label from "5";
+    # "10" has no seen tag and gets the most common country, ties broken by name
+    assert got == {("17", True, "France"), ("8", False, "Japan"), ("9", False, ""), ("10", False, "France")}
