@@ -113,6 +113,14 @@ def country_stay_totals(visit_df: DataFrame) -> DataFrame:
                     (F.col("_s") / DAY / F.col("visits")).alias("avg_days")))
 
 
+def country_return_visitors(visit_df: DataFrame) -> DataFrame:
+    """Per country: distinct visitors, those with two or more visits, and their share."""
+    per_owner = visit_df.groupBy("country", "owner").agg(F.count("*").alias("_n"))
+    return (per_owner.groupBy("country")
+            .agg(F.count("*").alias("visitors"), F.count(F.when(F.col("_n") >= 2, 1)).alias("returning"))
+            .withColumn("return_share", F.col("returning") / F.col("visitors")))
+
+
 def country_transitions(visit_df: DataFrame) -> DataFrame:
     """Moves from one visit's country to the next visit's, with counts and distinct owners."""
     return (visit_df.where(F.col("next_country").isNotNull())
@@ -207,6 +215,10 @@ def run_country_stay_totals(spark: SparkSession, folder: str) -> DataFrame:
     return country_stay_totals(_visits(spark, folder))
 
 
+def run_country_return_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return country_return_visitors(_visits(spark, folder))
+
+
 def run_country_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return country_transitions(_visits(spark, folder))
 

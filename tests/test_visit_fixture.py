@@ -113,3 +113,10 @@ def test_yearly_stats_add_up_to_overall(spark):
     for r in travel.visit_stats_by_year(photos, places).collect():
         yearly[(r.owner, r.country)] = yearly.get((r.owner, r.country), 0) + r.visits
     assert yearly == {(e[0], e[1]): e[2] for e in EXPECTED}
+
+
+def test_country_return_visitors_fixture(spark):
+    photos, places = fixture_frames(spark, repeat=2)
+    got = {tuple(r) for r in travel.country_return_visitors(travel.visits(photos, places)).collect()}
+    # France: owners a b c d e f g i, of whom c and d came back; Japan: c e g h; United States: d
+    assert got == {("France", 8, 2, 0.25), ("Japan", 4, 0, 0.0), ("United States", 1, 0, 0.0)}
