@@ -1,7 +1,7 @@
 """Physical plans have the intended shape: one photo shuffle for visits, partial top-k,
 size-based broadcast choice, and no Python evaluation anywhere in the jobs."""
 
-from roamlytics.plans import movies, photos, travel
+from roamlytics.plans import models, movies, photos, travel
 from roamlytics.sources import tables
 
 
@@ -48,3 +48,9 @@ def test_lookup_join_broadcast_is_size_based(spark, sf_medium):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tag_model_reads_its_inputs_once(spark, sf_medium):
+    df = models.tag_country_model(tables.photos(spark, sf_medium), tables.places(spark, sf_medium))
+    # the tagged photos and tag counts are checkpointed, so no part of the result scans the tables again
+    assert "FileScan" not in plan_text(df)
