@@ -54,3 +54,9 @@ def test_tag_model_reads_its_inputs_once(spark, sf_medium):
     df = models.tag_country_model(tables.photos(spark, sf_medium), tables.places(spark, sf_medium))
     # the tagged photos and tag counts are checkpointed, so no part of the result scans the tables again
     assert "FileScan" not in plan_text(df)
+
+
+def test_rating_model_reads_ratings_once(spark, sf_medium):
+    df = models.rating_prediction(tables.ratings(spark, sf_medium))
+    # the fitted offsets come from checkpoints; only the pairs to predict read the table
+    assert plan_text(df).count("FileScan") == 1
