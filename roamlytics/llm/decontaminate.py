@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from roamlytics.llm.words import mix, slices, text_bytes, word_hashes
 from roamlytics.sources.tables import read_table
 
-TABLES = 12
+TABLES = 8
 SAMPLES = 2
+WALKS = 1 << 14  # walked together: as many as a processor's cache holds
 LEAST_WORDS = 5
 BENCHMARK_BYTES = 32 << 20
 _LEAK = pa.struct([("item_id", pa.int64()), ("edits", pa.int64()), ("item_words", pa.int64()),
@@ -49,20 +50,22 @@ def _walk(words: np.ndarray, start: np.ndarray, stop: np.ndarray, table: np.ndar
 
 def _agreeing(words: np.ndarray, start: np.ndarray, stop: np.ndarray, table: np.ndarray, steps: np.ndarray,
               seen: np.ndarray) -> np.ndarray:
-    """Which of the walks would see ``seen`` at ``steps``; a walk ends at its first other word."""
-    if not len(start):
-        return np.zeros(0, bool)
-    left, at, agree = np.arange(len(start)), start.copy(), np.ones(len(start), bool)
-    for step in range(int(steps.max(initial=-1)) + 1):
-        word = np.where(at < stop[left], words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        agree[left] &= ((steps[left] != step) | (seen[left] == word[:, None])).all(axis=1)
-        at += _stays(word, table[left], step)
-        going = agree[left]
-        if step % 4 == 3:
-            going &= steps[left].max(axis=1) > step
-        if not going.all():
-            left, at = left[going], at[going]
-    return agree
+    """Which of the walks see ``seen`` at ``steps``; a walk ends at its first other word."""
+    agree = []
+    for low in range(0, len(start), WALKS):
+        left = np.arange(low, min(low + WALKS, len(start)))
+        at, end, kind, when, want = start[left], stop[left], table[left], steps[left].T.copy(), seen[left].T.copy()
+        for step in range(int(when.max()) + 1):
+            word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
+            good = None
+            for places, wanted in zip(when, want, strict=True):
+                if (due := places == step).any():
+                    good = ~due | (wanted == word) if good is None else good & (~due | (wanted == word))
+            at += _stays(word, kind, step)
+            if good is not None and not good.all():
+                left, at, end, kind, when, want = left[good], at[good], end[good], kind[good], when[:, good], want[:, good]
+        agree.append(left)
+    return np.concatenate(agree) if agree else np.zeros(0, np.int64)
 
 
 @dataclass
@@ -71,6 +74,7 @@ class Items:
 
     ids: list[int | None]
     words: list[np.ndarray]
+    sets: list[frozenset[int]]
     anchor: np.ndarray
     item: np.ndarray
     table: np.ndarray
@@ -86,19 +90,19 @@ def _prepare(ids: list[int | None], texts: list[str | None], tables: int) -> Ite
     for item, (low, high) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
         if high - low < LEAST_WORDS:
             continue
-        may_start = words[low:low + max(1, (high - low) * 2 // 3)]
+        may_start = words[low:low + max(1, (high - low) // 2)]
         rarest = np.lexsort((mix(may_start), counts[np.searchsorted(known, may_start)]))
         rows += [(item, t, low, low + o, high) for t, o in enumerate(rarest[:tables])]
     item, table, low, start, stop = np.array(rows, np.int64).reshape(-1, 5).T
-    spread = np.maximum(1, (stop - start) * 3 // 2 - 1)  # later steps would mostly lie beyond the end
-    # The first place lies close to the start, which ends most walks early.
-    steps = 1 + np.stack([(mix((item << 8 | table).astype(np.uint64) + np.uint64(k << 56))
-                           % (spread if k else np.minimum(spread, 4)).astype(np.uint64)).astype(np.int64)
-                          for k in range(SAMPLES)], axis=1)
+    # The first place lies just beyond the start, which ends most walks early, the others in equal parts of the rest.
+    spread = np.maximum(SAMPLES, (stop - start) * 3 // 2 - 6)[:, None]
+    u = np.stack([mix((item << 8 | table).astype(np.uint64) * np.uint64(SAMPLES) + np.uint64(k)) for k in range(SAMPLES)], axis=1)
+    u = (u >> np.uint64(40)) / (1 << 24)
+    steps = np.concatenate((3 + u[:, :1] * 3, 6 + (np.arange(SAMPLES - 1) + u[:, 1:]) * spread / (SAMPLES - 1)), axis=1).astype(np.int64)
     seen = _walk(words, start, stop, table, steps) if len(item) else np.zeros((0, SAMPLES), np.uint64)
     order = np.argsort(words[start], kind="stable")
-    return Items(ids, [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], words[start][order],
-                 item[order], table[order], (start - low)[order], steps[order], seen[order])
+    each = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return Items(ids, each, [frozenset(w.tolist()) for w in each], words[start][order], item[order], table[order], (start - low)[order], steps[order], seen[order])
 
 
 def _closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -136,7 +140,7 @@ def _leaks(texts: pa.Array, items: Items, most_edits: float):
             a, b = max(offsets[d], begin - most), min(offsets[d + 1], begin + len(item) + most)
             if (d, i) in found and found[d, i][0] == 0:
                 continue
-            if np.count_nonzero(~np.isin(item, words[a:b])) > most:  # each missing word takes an edit
+            if len(items.sets[i].difference(words[a:b].tolist())) > most:  # each missing word takes an edit
                 continue
             edits, s, e = _closest(item, words[a:b])
             if edits <= most and edits < found.get((d, i), (len(item),))[0]:
