@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a readable date: four-digit year (not 0000), then one or two digits per field.
-VALID_DATE_SHAPE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+VALID_DATE_SHAPE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,8 +17,9 @@ _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _INTEGER = r"^[+-]?\d+$"
 # One CSV field: quoted (commas literal, "" for a quote), unquoted (may hold a quote
 # after its first character), or empty.
-_CSV_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-_CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*$"
+# Possessive repetition keeps Java's matcher from recursing over long fields.
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+_CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 
 
 def strip_ws(text: Column | str) -> Column:

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from roamlytics.functions import epoch_seconds
 
-# One hour: a key's busiest hour bounds the largest window task.
-DEFAULT_BUCKET_SECONDS = 3600
+# One day: a key's busiest day bounds the largest window task.
+DEFAULT_BUCKET_SECONDS = 86400
 
 
 def detect_runs(points: DataFrame, key: str, time: str, state: str, item: str,

@@ -60,6 +60,8 @@ def rating_prediction(rating_df: DataFrame) -> DataFrame:
     (unknown users or movies get no offset), clipped to [0.5, 5.0].
     """
     usable = usable_ratings(rating_df)
+    checkpoint_root(rating_df.sparkSession)
+    usable = usable.checkpoint()  # read and parsed once for all rounds
     train = usable.where(F.col("timestamp") < TEST_FROM_EPOCH)
     test_pairs = (usable.where(F.col("timestamp") >= TEST_FROM_EPOCH)
                   .select("user_id", "movie_id").distinct())

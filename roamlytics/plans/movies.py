@@ -53,8 +53,9 @@ def yearly_genre_avg(movie_df: DataFrame, rating_df: DataFrame) -> DataFrame:
     """Per genre and UTC calendar year of the rating: count and mean of readable ratings."""
     rated = readable_ratings(rating_df).where(F.col("timestamp").isNotNull())
     # Calendar year from epoch seconds without any zone conversion: days since 1970 -> date.
-    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
-    per_movie = (rated.groupBy("movie_id", year.alias("year"))
+    # A time whose day number is no 32-bit integer has no year and is left out, as a null time is.
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).try_cast("int")))
+    per_movie = (rated.withColumn("year", year).where(F.col("year").isNotNull()).groupBy("movie_id", "year")
                  .agg(F.count("*").alias("n"), F.sum("value").alias("total")))
     return (per_movie.join(movie_genres(movie_df), "movie_id")
             .groupBy("genre", "year")

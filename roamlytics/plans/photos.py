@@ -27,7 +27,7 @@ from roamlytics.sources.tables import PHOTO_COLUMNS, place_name_countries
 def unique_photos(photo_df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per photo_id (rows sharing a photo_id are copies of one another)."""
     cols = columns or PHOTO_COLUMNS
-    return photo_df.select(*cols).dropDuplicates(["photo_id"])
+    return photo_df.select(*cols).distinct()
 
 
 def photo_countries(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def checkin_lines(photo_df: DataFrame) -> DataFrame:
 def export_checkins(photo_df: DataFrame, out_dir: str) -> DataFrame:
     """Write the check-in lines as a folder of text files and read them back."""
     checkin_lines(photo_df).write.mode("errorifexists").text(out_dir)
-    return photo_df.sparkSession.read.schema("line string").text(out_dir)
+    return photo_df.sparkSession.read.schema("line string").option("lineSep", "\n").text(out_dir)
 
 
 def store_unique_photos(photo_df: DataFrame, out_dir: str) -> DataFrame:

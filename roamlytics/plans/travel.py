@@ -260,7 +260,8 @@ def timelines_with_stages(photo_df: DataFrame, place_df: DataFrame, out_dir: str
     trimmed name country), ``joined`` (owner, date_taken, country), ``by_date`` (joined
     rows ordered by parsed time), ``by_owner`` (ordered by owner, time, country) and
     ``timelines``.  The join is computed once: later stages read the written ``joined``
-    stage.  Ordered stages are globally sorted, so reading their files and lines in
+    stage.  Rows without a valid date come first in the ordered stages and have no place in
+    a timeline.  Ordered stages are globally sorted, so reading their files and lines in
     order gives the rows in order.  Returns the timelines as read back.
     """
     spark = photo_df.sparkSession
@@ -274,13 +275,13 @@ def timelines_with_stages(photo_df: DataFrame, place_df: DataFrame, out_dir: str
     photo_df.select("owner", "date_taken", "place_id").join(lookup, "place_id").select(
         "owner", "date_taken", "country").write.mode("errorifexists").json(path("joined"))
     joined = (spark.read.schema(JOINED_SCHEMA).json(path("joined"))
-              .withColumn("taken_at", parse_taken_at("date_taken")).where(F.col("taken_at").isNotNull()))
+              .withColumn("taken_at", parse_taken_at("date_taken")))
     (joined.orderBy("taken_at", "country", "owner", "date_taken").drop("taken_at")
      .write.mode("errorifexists").json(path("by_date")))
     (joined.orderBy("owner", "taken_at", "country", "date_taken").drop("taken_at")
      .write.mode("errorifexists").json(path("by_owner")))
     entry = F.struct("taken_at", "country", "date_taken")
-    (joined.groupBy("owner").agg(F.sort_array(F.collect_list(entry)).alias("_t"))
+    (joined.where(F.col("taken_at").isNotNull()).groupBy("owner").agg(F.sort_array(F.collect_list(entry)).alias("_t"))
      .select("owner", F.transform("_t", lambda x: F.struct(
          x["date_taken"].alias("date_taken"), x["country"].alias("country"))).alias("timeline"))
      .write.mode("errorifexists").json(path("timelines")))

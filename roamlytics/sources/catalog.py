@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roamlytics.functions.text import drop_trailing_cr
+from roamlytics.sources.files import TEXT_OPTIONS
 
 PHOTO_TABLE_COLUMNS = ("photo_id STRING, owner STRING, tags STRING, date_taken STRING, "
                        "place_id STRING, accuracy INT")
@@ -41,20 +45,23 @@ def declare_photo_table(spark: SparkSession, db: str, table: str, folder: str) -
     """
     spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
     spark.sql(f"""CREATE TABLE {db}.{table} ({PHOTO_TABLE_COLUMNS}, _line STRING)
-                  USING csv OPTIONS (sep '\t', quote '', escape '', header 'false', mode 'PERMISSIVE',
+                  USING csv OPTIONS (sep '\t', quote '', escape '', header 'false', lineSep '\n', mode 'PERMISSIVE',
                                      columnNameOfCorruptRecord '_line', recursiveFileLookup 'true')
                   LOCATION '{folder}'""")
     rows = spark.table(f"{db}.{table}")
-    fields = F.split(F.col("_line"), "\t", -1)
+    fields = F.split(drop_trailing_cr("_line"), "\t", -1)
+    accuracy = F.get(fields, 5)
+    accuracy = F.when(accuracy.rlike(r"^[+-]?\d+\z"), accuracy.try_cast("int"))
     text = [F.when(F.col("_line").isNull(), F.coalesce(F.col(c), F.lit(""))).otherwise(F.get(fields, i)).alias(c)
             for i, c in enumerate(["photo_id", "owner", "tags", "date_taken", "place_id"])]
-    return rows.select(*text, "accuracy")
+    return rows.select(*text, F.when(F.col("_line").isNull(), F.col("accuracy")).otherwise(accuracy).alias("accuracy"))
 
 
 def overwrite_lookup_table(spark: SparkSession, db: str, table: str, rows: DataFrame) -> DataFrame:
     """Drop and recreate a tab-separated (place_id, country) table, then overwrite its rows."""
     spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
-    spark.sql(f"CREATE TABLE {db}.{table} (place_id STRING, country STRING) USING csv OPTIONS (sep '\t')")
+    spark.catalog.createTable(f"{db}.{table}", source="csv", sep="\t", **TEXT_OPTIONS,
+                              schema=StructType.fromDDL("place_id STRING, country STRING"))
     rows.select("place_id", "country").write.insertInto(f"{db}.{table}", overwrite=True)
     return spark.table(f"{db}.{table}")
 

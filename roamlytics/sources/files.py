@@ -31,14 +31,20 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     return lines.select(F.col("value").alias("line"))
 
 
+# How delimited tables are written and read, so that every text comes back as it was: edge
+# spaces, quotes, backslashes and carriage returns stay, and an empty text is not a null.
+TEXT_OPTIONS = {"lineSep": "\n", "nullValue": "\\N", "escape": '"',
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_text_table(df: DataFrame, out_dir: str, sep: str = "\t") -> None:
     """Write a flat frame as delimited text files with a header line."""
-    df.write.mode("errorifexists").option("sep", sep).option("header", True).csv(out_dir)
+    df.write.mode("errorifexists").options(**TEXT_OPTIONS).option("sep", sep).option("header", True).csv(out_dir)
 
 
 def read_text_table(spark: SparkSession, in_dir: str, schema: str, sep: str = "\t") -> DataFrame:
     """Read back a folder written by ``write_text_table`` with its known schema."""
-    return spark.read.schema(schema).option("sep", sep).option("header", True).csv(in_dir)
+    return spark.read.schema(schema).options(**TEXT_OPTIONS).option("sep", sep).option("header", True).csv(in_dir)
 
 
 def replace_table_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
