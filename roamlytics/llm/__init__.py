@@ -1,7 +1,8 @@
 """Operators that prepare text, vectors, pages and conversations for training language models.
 
 Each module holds one operator with a general interface on DataFrames, and a ``run_*``
-function that applies it to the stored tables of a folder.
+function that applies it to the stored tables of a folder.  Input columns that an operator does
+not name may have any name that does not begin with an underscore.
 """
 
 import sys

@@ -120,8 +120,8 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
 def mask_credentials(docs: DataFrame, scope: int = 200, most_parts: int = 1000) -> DataFrame:
     """``docs`` with each credential replaced by MASK; a document of more than ``most_parts`` of them goes."""
     key = row_key()
-    parts = (credential_parts(docs, {"k1": key["k1"], "k2": key["k2"]}, scope).where(F.col("kind").isNotNull())
-             .select("k1", "k2", "start", "end").distinct().groupBy("k1", "k2")
+    parts = (credential_parts(docs, {"_text_key_1": key["_text_key_1"], "_text_key_2": key["_text_key_2"]}, scope).where(F.col("kind").isNotNull())
+             .select("_text_key_1", "_text_key_2", "start", "end").distinct().groupBy("_text_key_1", "_text_key_2")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_parts")))
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
 
@@ -133,7 +133,7 @@ def mask_credentials(docs: DataFrame, scope: int = 200, most_parts: int = 1000)
 
     masked = F.aggregate("_parts", start, replace, lambda acc: F.concat(acc["done"], F.substring(
         F.col("text"), acc["at"].cast("int") + 1, F.length("text"))))
-    joined = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(parts, ["k1", "k2"], "left")
+    joined = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(parts, ["_text_key_1", "_text_key_2"], "left")
     return (joined.where(F.coalesce(F.size("_parts"), F.lit(0)) <= most_parts)
             .withColumn("text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(masked)).select(docs.columns))
 

@@ -127,7 +127,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), keys: dict[str, C
     key = row_key()
     size_class = F.when(F.col("size") > 0, F.floor(F.log2(F.col("size").cast("double"))).cast("int")).otherwise(-1)
     rows = docs.select(*(c.alias(k) for k, c in keys.items()), F.col("source"), word_count("text").alias("size"),
-                       key["k1"].alias("order"), key["k2"].alias("shuffled")).withColumn("size_class", size_class)
+                       key["_text_key_1"].alias("order"), key["_text_key_2"].alias("shuffled")).withColumn("size_class", size_class)
     rows = saved(rows, "sizes")
     classes = rows.groupBy("source", "size_class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     targets = source_targets(classes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
@@ -152,10 +152,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), keys: dict[str, C
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix`` takes it, with ``copy`` counting from 1."""
     key = row_key()
-    taken = (mix(docs, weights, {"k1": key["k1"], "k2": key["k2"]}).where("copies > 0")
-             .groupBy("k1", "k2").agg(F.sum("copies").alias("_copies")))
-    number = F.row_number().over(Window.partitionBy("k1", "k2").orderBy("k1"))
-    keyed = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(taken, ["k1", "k2"])
+    taken = (mix(docs, weights, {"_text_key_1": key["_text_key_1"], "_text_key_2": key["_text_key_2"]}).where("copies > 0")
+             .groupBy("_text_key_1", "_text_key_2").agg(F.sum("copies").alias("_copies")))
+    number = F.row_number().over(Window.partitionBy("_text_key_1", "_text_key_2").orderBy("_text_key_1"))
+    keyed = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(taken, ["_text_key_1", "_text_key_2"])
     # Of rows that repeat each other, the first gets the copies of all.
     return (keyed.withColumn("_number", number).where("_number = 1")
             .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("copy")))

@@ -170,7 +170,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99,
 
 def row_key() -> F.Column:
     """128 bits that name a document by its doc_id and text."""
-    return F.struct(*(F.xxhash64(F.lit(k), "doc_id", F.col("doc_id").isNull(), "text").alias(f"k{k}") for k in (1, 2)))
+    return F.struct(*(F.xxhash64(F.lit(k), "doc_id", F.col("doc_id").isNull(), "text").alias(f"_text_key_{k}") for k in (1, 2)))
 
 
 def _classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, shingle_words: int = 5,
@@ -235,7 +235,7 @@ def drop_similar(docs: DataFrame, **options) -> DataFrame:
     """
     keep = _classes(docs, **options).where("kept").select("row_key.*").distinct()
     keyed = docs.select("*", row_key().alias("_key")).select(docs.columns + ["_key.*"])
-    return keyed.join(keep, ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"]).select(docs.columns)
+    return keyed.join(keep, ["_text_key_1", "_text_key_2"], "left_semi").dropDuplicates(["_text_key_1", "_text_key_2"]).select(docs.columns)
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,9 +99,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     parts = saved(found.select(named.alias("k"), F.col("text")).select("k.*", F.posexplode(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
                                                                        .alias("number", "value")).distinct(), "personal-data")
     table = surrogate_table(parts.select("value").distinct(), key)
-    own = (parts.join(table, "value").groupBy("k1", "k2").agg(F.sort_array(F.collect_list(F.struct("number", "surrogate"))).alias("_parts")))
+    own = (parts.join(table, "value").groupBy("_text_key_1", "_text_key_2").agg(F.sort_array(F.collect_list(F.struct("number", "surrogate"))).alias("_parts")))
     pieces = F.zip_with(F.split("text", PERSONAL, -1), "_parts", lambda text, part: F.concat(text, F.coalesce(part["surrogate"], F.lit(""))))
-    replaced = (found.select("*", named.alias("_key")).select(*docs.columns, "_key.*").join(own, ["k1", "k2"])
+    replaced = (found.select("*", named.alias("_key")).select(*docs.columns, "_key.*").join(own, ["_text_key_1", "_text_key_2"])
                 .withColumns({"text": F.array_join(pieces, ""), "n_replaced": F.size("_parts").cast("long")}))
     return docs.where(~holds).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(replaced.select(*docs.columns, "n_replaced"))
 
