@@ -117,25 +117,38 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
             .drop("row"))
 
 
-def mask_credentials(docs: DataFrame, scope: int = 200, most_parts: int = 1000) -> DataFrame:
-    """``docs`` with each credential replaced by MASK; a document of more than ``most_parts`` of them goes."""
+def mask_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
+    """``docs`` with each credential in ``text`` replaced by MASK; credentials that overlap are one.
+
+    All rows stay.  Null texts and texts without credentials stay as they are.
+    """
     key = row_key()
-    parts = (credential_parts(docs, {"_text_key_1": key["_text_key_1"], "_text_key_2": key["_text_key_2"]}, scope).where(F.col("kind").isNotNull())
-             .select("_text_key_1", "_text_key_2", "start", "end").distinct().groupBy("_text_key_1", "_text_key_2")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_parts")))
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-
-    def replace(acc: Column, part: Column) -> Column:
-        new = part["start"] >= acc["at"]
-        between = F.substring(F.col("text"), acc["at"].cast("int") + 1, (part["start"] - acc["at"]).cast("int"))
-        return F.struct(F.when(new, F.concat(acc["done"], between, F.lit(MASK))).otherwise(acc["done"]).alias("done"),
-                        F.greatest(acc["at"], part["end"]).alias("at"))
-
-    masked = F.aggregate("_parts", start, replace, lambda acc: F.concat(acc["done"], F.substring(
-        F.col("text"), acc["at"].cast("int") + 1, F.length("text"))))
-    joined = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(parts, ["_text_key_1", "_text_key_2"], "left")
-    return (joined.where(F.coalesce(F.size("_parts"), F.lit(0)) <= most_parts)
-            .withColumn("text", F.when(F.col("_parts").isNull(), F.col("text")).otherwise(masked)).select(docs.columns))
+    names = ["_text_key_1", "_text_key_2"]
+    parts = credential_parts(docs, {k: key[k] for k in names}, scope).where(F.col("kind").isNotNull()).select(*names, "start", "end").distinct()
+    before = Window.partitionBy(*names).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(before), F.lit(0))
+    clear = F.when(F.col("start") >= F.col("reached"), F.struct("reached", "start"))  # what lies between two credentials
+    clear = (parts.withColumn("reached", reached).groupBy(*names)
+             .agg(F.sort_array(F.collect_list(clear)).alias("_clear"), F.max("end").alias("_reached")))
+    joined = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(clear, names, "left")
+    ends = F.concat("_clear", F.array(F.struct(F.col("_reached").alias("reached"), F.length("text").cast("long").alias("start"))))
+    masked = F.array_join(_cut(F.col("text"), ends), MASK)
+    return joined.withColumn("text", F.when(F.col("_clear").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
+
+
+def _cut(text: Column, ranges: Column) -> Column:
+    """The pieces of a text from ``reached`` to ``start`` of each range, in time that grows with the text, not its square."""
+    size = 4096
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+    def pieces(blocks: Column) -> Column:
+        def piece(r: Column) -> Column:
+            first, last = (r["reached"] / size).cast("int"), (r["start"] / size).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(near, (r["reached"] % size + 1).cast("int"), (r["start"] - r["reached"]).cast("int"))
+        return F.transform(ranges, piece)
+    # The blocks are an element of an array so that they are made once, not for each piece.
+    return F.element_at(F.transform(F.array(blocks), pieces), 1)
 
 
 def run_credentials(spark: SparkSession, folder: str) -> DataFrame:

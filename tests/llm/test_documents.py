@@ -92,6 +92,23 @@ def test_held_out_accuracy(spark, sf_medium):
     assert right.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_masking_keeps_all_other_text(spark):
+    # Made-up credentials among other text; the last text holds thousands of them.
+    pieces = ["é𝄞 word ", "plain\n", "password=abcdef12 ", "a" * 30 + " ", "token: 0123456789abcdef0123456789ab ", "x" * 700 + " "]
+    draw = random.Random(3)
+    texts = ["".join(draw.choice(pieces) for _ in range(n)) for n in (0, 1, 5, 60, 60, 400, 6000)] + [None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s] for r in credentials.find_credentials(frame).collect()}
+    masked = dict(credentials.mask_credentials(frame).collect())
+    assert len(masked) == len(texts) and masked[len(texts) - 1] is None
+    for doc_id, text in enumerate(texts[:-1]):
+        want, at = "", 0
+        for start, end in spans[doc_id]:
+            want += text[at:start] + credentials.MASK if start >= at else ""
+            at = max(at, end)
+        assert masked[doc_id] == want + text[at:]
+
+
 def test_credentials_and_weak_parts(spark):
     # Made-up credentials.
     texts = ["password=token:abcdefgh", "é AKIA" + "A" * 16 + " SECRET: 'abcdef'", "token=short", None, "",
