@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlytics.functions import decimal_or_null, name_country_raw, strip_ws, tag_list
-from roamlytics.operators.latest import latest_per_key
+from roamlytics.operators.latest import latest_number
 from roamlytics.operators.topk import top_k_per_group
 from roamlytics.plans.photos import unique_photos
 from roamlytics.session import checkpoint_root
@@ -76,7 +76,7 @@ def rating_prediction(rating_df: DataFrame) -> DataFrame:
 def test_actuals(rating_df: DataFrame) -> DataFrame:
     """The value to predict per test pair: its latest usable rating from 2012 on."""
     test = usable_ratings(rating_df).where(F.col("timestamp") >= TEST_FROM_EPOCH)
-    return latest_per_key(test, ["user_id", "movie_id"], ["timestamp", "rating"], ["rating"])
+    return latest_number(test, ["user_id", "movie_id"], "rating", "timestamp").drop("timestamp")
 
 
 def photo_tags_and_labels(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:

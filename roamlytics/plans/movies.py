@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlytics.functions import decimal_or_null, genre_list, release_year, strip_ws
-from roamlytics.operators.latest import latest_per_key
+from roamlytics.operators.latest import latest_number
 from roamlytics.operators.topk import top_k_per_group
 from roamlytics.sources import tables
 
@@ -117,8 +117,7 @@ def latest_ratings(rating_df: DataFrame) -> DataFrame:
     A null timestamp counts as oldest and an unreadable rating as lowest.
     """
     rows = rating_df.select("user_id", "movie_id", "timestamp", decimal_or_null("rating").alias("rating"))
-    return latest_per_key(rows, ["user_id", "movie_id"], ["timestamp", "rating"],
-                          ["rating", "timestamp"]).select("user_id", "movie_id", "rating", "timestamp")
+    return latest_number(rows, ["user_id", "movie_id"], "rating", "timestamp")
 
 
 def popular_movies(rating_df: DataFrame, share: float = 0.005) -> DataFrame:

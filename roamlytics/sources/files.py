@@ -16,7 +16,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Every line of the given files or folders as ``line`` (a repeated path is read again).
 
     Only ``\\n`` ends a line, so a carriage return stays part of its line for the parsers
-    to handle.  The schema is fixed: one string column.
+    to handle.  Folders are read with all their subfolders, whatever their names.  The schema is
+    fixed: one string column.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     # One scan packs all distinct paths into partitions; Spark lists a repeated path once,
@@ -26,7 +27,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     scans = []
     for level in range(max(times.values())):
         chosen = [p for p in distinct if times[p] > level]
-        scans.append(spark.read.schema("value string").option("lineSep", "\n").text(chosen))
+        scans.append(spark.read.schema("value string").options(lineSep="\n", recursiveFileLookup="true").text(chosen))
     lines = reduce(DataFrame.unionByName, scans)
     return lines.select(F.col("value").alias("line"))
 

@@ -31,6 +31,8 @@ MOVIE_HEADER = "movieId,title,genres"
 RATING_HEADER = "userId,movieId,rating,timestamp"
 
 LINE_KEYS = ["path", "line_no", "landed_at"]
+# By these columns the greatest of several lines is the one that landed last.
+LANDING_ORDER = ["landed_at", "path", "line_no"]
 
 
 def _split(lines: DataFrame, feed: str) -> DataFrame:
@@ -92,13 +94,13 @@ def scan_places_lines(lines: DataFrame) -> DataFrame:
 def scan_places(lines: DataFrame) -> DataFrame:
     """One place per place_id: of differing lines the latest landed (then path, line_no) wins."""
     cols = ["place_id", "woe_id", "latitude", "longitude", "place_name", "place_type_id", "place_url", "country"]
-    return latest_per_key(scan_places_lines(lines), ["place_id"], LINE_KEYS, cols)
+    return latest_per_key(scan_places_lines(lines), ["place_id"], LANDING_ORDER, cols)
 
 
 def scan_movies(lines: DataFrame) -> DataFrame:
-    """One movie per movie_id; quoted titles keep their commas; headers skipped."""
+    """One movie per movie_id, of differing lines the latest landed; quoted titles keep their commas; headers skipped."""
     rows = parse_lines(_of_feed(lines, "movies"), "movies", LINE_KEYS)
-    return latest_per_key(rows, ["movie_id"], LINE_KEYS, ["movie_id", "title", "genres"])
+    return latest_per_key(rows, ["movie_id"], LANDING_ORDER, ["movie_id", "title", "genres"])
 
 
 def scan_ratings(lines: DataFrame) -> DataFrame:
