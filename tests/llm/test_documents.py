@@ -147,6 +147,19 @@ def test_shared_passages(spark, docs):
     assert passages.shared_passages(docs.where("false")).isEmpty()
 
 
+def test_two_shared_passages_around_different_text(spark):
+    rng = random.Random(6)
+    rows, want = [], []
+    for gap in (20, 40, 60, 80):
+        header, footer = rng.choices(WORDS, k=60), rng.choices(WORDS, k=60)
+        for _ in range(2):
+            want += [(len(rows), 0, 60), (len(rows), 60 + gap, 120 + gap)]
+            rows.append((len(rows), " ".join(header + rng.choices(WORDS, k=gap) + footer)))
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "start_word").collect()
+    assert [r.doc_id for r in got] == [w[0] for w in want]
+    assert all(abs(r.start_word - w[1]) <= 3 and abs(r.end_word - w[2]) <= 3 for r, w in zip(got, want, strict=True))
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up people and numbers.
     texts = ["Mrs. Anna Smith, a.b@x.org, +1 (017) 555-7713", "Mrs. Anna Smith and Mr. Bob; 10.0.0.1 on 2020-01-02", None, "", "nothing"]
