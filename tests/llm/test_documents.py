@@ -160,6 +160,19 @@ def test_two_shared_passages_around_different_text(spark):
     assert all(abs(r.start_word - w[1]) <= 3 and abs(r.end_word - w[2]) <= 3 for r, w in zip(got, want, strict=True))
 
 
+def test_shared_passages_with_edits(spark):
+    rng = random.Random(8)
+    rows = []
+    for k in range(24):  # every second text repeats a passage with a fifth of its words replaced, left out or added
+        shared = rng.choices(WORDS, k=100)
+        edited = list(shared)
+        for at in sorted(rng.sample(range(100), 20), reverse=True):
+            edited[at:at + 1] = (["other"], [], ["added", edited[at]])[rng.randrange(3) if k % 2 else 0]
+        rows += [(2 * k + i, " ".join(rng.choices(WORDS, k=80) + own + rng.choices(WORDS, k=80))) for i, own in enumerate((shared, edited))]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == {r[0] for r in rows}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up people and numbers.
     texts = ["Mrs. Anna Smith, a.b@x.org, +1 (017) 555-7713", "Mrs. Anna Smith and Mr. Bob; 10.0.0.1 on 2020-01-02", None, "", "nothing"]
