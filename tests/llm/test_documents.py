@@ -173,6 +173,16 @@ def test_shared_passages_with_edits(spark):
     assert {r.doc_id for r in got} == {r[0] for r in rows}
 
 
+def test_every_copy_of_a_shared_passage(spark):
+    rng = random.Random(9)
+    shared, others = rng.choices(WORDS, k=60), [rng.choices(WORDS, k=70) for _ in range(4)]
+    twice = " ".join(shared + others[0] + shared + others[1])
+    rows = [(0, twice), (1, " ".join(others[2] + shared)), (3, " ".join(others[3] * 2))]
+    for texts, want in ((rows[:2], [(0, 0), (0, 130), (1, 70)]), (rows[1:2] + rows[2:], [])):
+        got = passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+        assert sorted((r.doc_id, round(r.start_word, -1)) for r in got) == want
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up people and numbers.
     texts = ["Mrs. Anna Smith, a.b@x.org, +1 (017) 555-7713", "Mrs. Anna Smith and Mr. Bob; 10.0.0.1 on 2020-01-02", None, "", "nothing"]
