@@ -63,7 +63,7 @@ def sketches(text: F.Column, shingle_words: int) -> F.Column:
     return F.arrow_udf(sketch, f"struct<{kind}>").asNondeterministic()(F.lower(text))
 
 
-def runs_needed(threshold: float, recall: float, depth: int = 3) -> int:
+def runs_needed(threshold: float, recall: float, depth: int) -> int:
     """Runs after which a pair at the threshold has met in a bucket ``depth`` splits deep with this probability."""
     second, alive = 1 / threshold - 1, 1.0
     for _ in range(depth):  # a pair follows one sampled position, and a second one with probability ``second``
@@ -206,7 +206,7 @@ def _classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, shin
 
 def _candidates(sets: DataFrame, threshold: float, recall: float, max_depth: int) -> DataFrame:
     """Pairs (a, b) that connect all sets which met in a bucket and look similar by signature."""
-    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(threshold, recall)).cast("long")))
+    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(threshold, recall, max_depth)).cast("long")))
     rows = _split(sets.select(runs.alias("path"), "item", "signature"), threshold).drop("signature")
     found = None
     for depth in range(1, max_depth + 1):

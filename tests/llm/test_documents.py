@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,19 @@ def test_similar_texts_match_brute_force(docs):
     assert sum(not s for s in left) == 4
 
 
+def test_recall_of_buckets_split_to_the_last_level(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BUCKET_ROWS", 1)
+    draw, rows = np.random.default_rng(3), []
+    for k in range(2000):
+        values = draw.integers(0, 1 << 32, set_join.POSITIONS, np.uint32)
+        near = np.where(draw.random(set_join.POSITIONS) < 0.8, values, values + np.uint32(1))
+        if (near == values).mean() >= 0.7:
+            rows += [(2 * k, values.tobytes()), (2 * k + 1, near.tobytes())]
+    sets = spark.createDataFrame(rows, "item long, signature binary")
+    found = set_join._candidates(sets, 0.8, 0.99, 6).select(F.least("a", "b")).distinct().count()
+    assert found >= 0.99 * len(rows) / 2
+
+
 def test_leaks_are_found_after_edits(spark, docs):
     rng = random.Random(2)
     items = [(k, " ".join(rng.choices(WORDS, k=30))) for k in range(20)] + [(90, None), (91, ""), (92, "short text")]
