@@ -17,7 +17,9 @@ from roamlytics.sources.tables import read_table
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}])"
-NUMBER = r"(?<![\p{L}\p{N}])(?<!\d[./-])(?!\d{4}-\d\d-\d\d)\+?\(?\d[\d ()/.-]{7,22}\d(?![\p{L}\p{N}])"
+# A number ends before an IP address that follows it.
+NUMBER = (r"(?<![\p{L}\p{N}])(?<!\d[./-])(?!\d{4}-\d\d-\d\d)\+?\(?\d"
+          rf"(?:(?!{ADDRESS})[\d ()/.-]){{7,22}}(?!{ADDRESS})\d(?![\p{{L}}\p{{N}}])")
 # Titles that tell a person's gender, and those that don't.
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος"

@@ -210,6 +210,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r.surrogate for r in table}) == 2000 and not {r.surrogate for r in table} & {r.value for r in table}
 
 
+def test_personal_data_side_by_side(spark):
+    # Made-up people and numbers.
+    phone, address, email, name = "+1 (017) 555-7713", "190.137.223.204", "a.b@x.org", "Mr. Bob"
+    texts = [phone, address, email, name, f"{phone} {address}", f"{address} {phone}", f"{email} {phone} {address} {name}", f"{phone} 1.2.3.4 {email}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(frame, "k").collect()}
+    phone, address, email, name = (got[k].text for k in range(4))
+    assert [got[k].text for k in (4, 5, 6)] == [f"{phone} {address}", f"{address} {phone}", f"{email} {phone} {address} {name}"]
+    assert got[7].n_replaced == 3 and got[7].text.startswith(phone + " ") and got[7].text.endswith(" " + email)
+
+
 def test_empty_tables(docs):
     empty = docs.where("false")
     for result in (set_join.similar_texts(empty), set_join.drop_similar(empty), mixing.mix(empty), mixing.take_mix(empty),
