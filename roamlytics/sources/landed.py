@@ -50,6 +50,21 @@ def _of_feed(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where(F.col("feed") == feed).select(*LINE_KEYS, "line")
 
 
+def line_kinds(lines: DataFrame) -> DataFrame:
+    """``lines`` of all feeds with ``kind``: blank, header, accepted or rejected, judged in one pass.
+
+    Place files are exported without a header, so theirs is a line like any other.
+    """
+    text = drop_trailing_cr("line")
+    kind = F.when(text == "", "blank")
+    for feed, (header, n_fields, csv) in _FEEDS.items():
+        fields = F.size(csv_fields(text) if csv else tab_fields(text))
+        if feed != "places":
+            kind = kind.when((F.col("feed") == feed) & (text == header), "header")
+        kind = kind.when((F.col("feed") == feed) & (fields == n_fields), "accepted")
+    return lines.where(F.col("feed").isin(*_FEEDS)).withColumn("kind", kind.otherwise("rejected"))
+
+
 def quarantine(lines: DataFrame, feed: str) -> DataFrame:
     """Rejected landed lines of a feed: path, line_no, landed_at, the line as stored, reason."""
     df = _split(_of_feed(lines, feed), feed)

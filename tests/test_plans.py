@@ -56,7 +56,16 @@ def test_tag_model_reads_its_inputs_once(spark, sf_medium):
     assert "FileScan" not in plan_text(df)
 
 
-def test_rating_model_reads_ratings_once(spark, sf_medium):
-    df = models.rating_prediction(tables.ratings(spark, sf_medium))
-    # the fitted offsets come from checkpoints; only the pairs to predict read the table
-    assert plan_text(df).count("FileScan") == 1
+def test_rating_model_reads_ratings_once(spark, sf_medium, monkeypatch):
+    ratings = tables.ratings(spark, sf_medium)
+    scans, store = [], type(ratings).checkpoint
+
+    def counted(df, *args, **kwargs):
+        scans.append(plan_text(df).count("FileScan"))
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(ratings), "checkpoint", counted)
+    df = models.rating_prediction(ratings)
+    # only the first stored step reads the table; the fit and the predictions start from stored data
+    assert sum(scans) + plan_text(df).count("FileScan") == 1
+    assert len(scans) > 3
