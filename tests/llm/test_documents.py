@@ -221,6 +221,33 @@ def test_personal_data_side_by_side(spark):
     assert got[7].n_replaced == 3 and got[7].text.startswith(phone + " ") and got[7].text.endswith(" " + email)
 
 
+def test_people_keep_their_surrogates_however_they_are_called(spark):
+    # Made-up people.
+    texts = ["Mrs. Anna Smith met Mr. J. Smith. Later Anna Smith, then Smith and Smithson left; J. Smith's hat stayed.", "Dr. Martin Luther King and Mr Jean-Pierre O'Brien",
+             "Smith without a title", "Mr. Smith"]
+    got = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    anna, smith, initial = re.match(r"Mrs\. (\w+a) (\w+) met Mr\. (\w)\. ", got[0]).groups()
+    assert got[0] == f"Mrs. {anna} {smith} met Mr. {initial}. {smith}. Later {anna} {smith}, then {smith} and Smithson left; {initial}. {smith}'s hat stayed."
+    assert (got[2], got[3]) == (texts[2], f"Mr. {smith}") and initial != "J" and anna != "Anna"
+    assert re.fullmatch(r"Dr\. \w{6} \w{6} \w{4} and Mr \w{4}-\w{6} \w'\w{5}", got[1])
+    assert not re.search("Martin|Luther|King|Jean|Pierre|Brien", got[1])
+
+
+def test_many_short_names_get_distinct_surrogates(spark):
+    # Made-up people: every name of two Latin letters that begins with a consonant or vowel, and longer ones.
+    names = [a + b for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"] + [f"Xy{a}{b}" for a in "abcdefghijklmnopqr" for b in "abcdefghijklmnopqrst"]
+    frame = spark.createDataFrame([(k, f"Mr. {name}") for k, name in enumerate(names)], "doc_id long, text string")
+    got = {r.text for r in surrogates.replace_personal_data(frame, "k").collect()}
+    assert len(got) == len(names) > 1000 and not got & {f"Mr. {name}" for name in names}
+
+
+def test_other_numbers_stay(spark):
+    texts = ["12/05/2020 10:30", "years 2019 2020 2021", "ISBN 978-3-16-148410-0 or 9783161484100", "3.14159265358979 or 0.12345678", "order 20200102123456", "2020-01-02 10:30:00", "1,234,567,890"]
+    rows = [(k, t, 5, "x") for k, t in enumerate([*texts, "card 4041 8949 7460 8795, 4041894974608795 or (030) 1234-5678 or 555-123-4567"])]
+    got = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string, n_replaced int, `meta.url` string"), "k").orderBy("doc_id").collect()
+    assert [r.text for r in got[:-1]] == texts and [r.n_replaced for r in got] == [0] * len(texts) + [4]
+
+
 def test_empty_tables(docs):
     empty = docs.where("false")
     for result in (set_join.similar_texts(empty), set_join.drop_similar(empty), mixing.mix(empty), mixing.take_mix(empty),
