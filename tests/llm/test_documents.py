@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,29 @@ def test_every_copy_of_a_shared_passage(spark):
         assert sorted((r.doc_id, round(r.start_word, -1)) for r in got) == want
 
 
+def test_shared_passage_whose_pieces_occur_earlier(spark):
+    rng = random.Random(10)
+    shared = rng.choices(WORDS, k=60)
+    pieces = [" ".join(rng.choices(WORDS, k=40) + shared[2 * k:2 * k + 8] + rng.choices(WORDS, k=40)) for k in range(27)]
+    copies = [" ".join(rng.choices(WORDS, k=50) + shared + rng.choices(WORDS, k=50)) for _ in range(2)]
+    frame = spark.createDataFrame(list(enumerate(pieces + copies)), "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.n_words // 10) for r in passages.shared_passages(frame).collect()} == {(27, 6), (28, 6)}
+
+
+def test_matches_do_not_depend_on_batches():
+    rng = np.random.default_rng(11)
+    seeds = np.unique(np.stack((rng.integers(0, 40, 900), rng.integers(0, 9, 900), rng.integers(0, 6, 900)), axis=1), axis=0)
+    want = []
+    for seed in np.unique(seeds[:, 0]):
+        own = [tuple(map(int, s[1:])) for s in seeds if s[0] == seed]
+        others = [s for s in own if s[0] != own[0][0]]
+        want += [(*s, *(own[0] if s in others else others[0])) for s in own[1:] if others]
+    for size in (1, 2, 7, 100, 900):
+        batches = (pa.RecordBatch.from_pydict({"hash": part[:, 0], "row": part[:, 1], "pos": pa.array(part[:, 2], pa.int32())})
+                   for part in (seeds[k:k + size] for k in range(0, len(seeds), size)))
+        assert [tuple(r.values()) for b in passages._matches(batches) for r in b.to_pylist()] == want
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up people and numbers.
     texts = ["Mrs. Anna Smith, a.b@x.org, +1 (017) 555-7713", "Mrs. Anna Smith and Mr. Bob; 10.0.0.1 on 2020-01-02", None, "", "nothing"]
