@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import atan2, cos, radians, sin, sqrt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,10 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
 
     h = half_chord(other_lat - lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half_chord(other_lon - lon)
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(h), F.sqrt(F.greatest(1 - h, F.lit(0.0))))
+
+
+def distance_km(lat: float, lon: float, other_lat: float, other_lon: float) -> float:
+    """The same of plain numbers, for functions that run over ordered rows."""
+    h = (sin(radians(other_lat - lat) / 2) ** 2
+         + cos(radians(lat)) * cos(radians(other_lat)) * sin(radians(other_lon - lon) / 2) ** 2)
+    return 2 * EARTH_RADIUS_KM * atan2(sqrt(h), sqrt(max(1 - h, 0.0)))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlytics.functions import epoch_seconds, great_circle_km, parse_taken_at
+from roamlytics.functions import distance_km, epoch_seconds, great_circle_km, parse_taken_at
 from roamlytics.operators.neighbours import nearest_in_time, numbered, with_neighbours
+from roamlytics.operators.ordered import fold_in_order
 from roamlytics.operators.runs import DEFAULT_BUCKET_SECONDS
 from roamlytics.plans.travel import DAY, user_home_country, visits
 from roamlytics.sources import tables
@@ -35,12 +36,12 @@ def unplaced_photo_countries(photo_df: DataFrame, place_df: DataFrame,
 
 
 def located_photos(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
-    """Dated photos (photo_id, owner, taken_at) with the latitude and longitude of their place."""
+    """Dated photos (photo_id, owner, place_id, taken_at) with the latitude and longitude of their place."""
     located = place_df.select("place_id", "latitude", "longitude").where(
         F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     dated = (photo_df.select("photo_id", "owner", "place_id", parse_taken_at("date_taken").alias("taken_at"))
              .where(F.col("taken_at").isNotNull()))
-    return dated.join(located, "place_id").drop("place_id")
+    return dated.join(located, "place_id")
 
 
 def travel_distances(photo_df: DataFrame, place_df: DataFrame,
@@ -80,6 +81,35 @@ def trips_abroad(visit_df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         "owner", "trip", "started_at", "ended_at", days.alias("days"), "countries")
 
 
+def stay_opener(radius_km: float):
+    """A step for ``fold_in_order``: whether a photo lies too far from the current stay's first one, and so opens the next."""
+    def step(stay: dict | None, photo: dict) -> tuple[dict, bool]:
+        at = {"latitude": photo["latitude"], "longitude": photo["longitude"]}
+        if stay is None or distance_km(*stay.values(), *at.values()) > radius_km:
+            return at, True
+        return stay, False
+    return step
+
+
+def regional_stays(photo_df: DataFrame, place_df: DataFrame, radius_km: float = 50.0,
+                   bucket_seconds: int = 30 * DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each owner's travels as stays within ``radius_km`` of where the stay began, whatever the country.
+
+    Columns: owner, stay (1, 2, ... per owner), place_id of its first photo, start_at, end_at (when the
+    next stay starts, or the owner's last photo) and photos.
+    """
+    located = located_photos(photo_df, place_df).dropDuplicates(["photo_id"])
+    order = ["taken_at", "photo_id"]
+    opened = fold_in_order(located, "owner", order, stay_opener(radius_km), "struct<latitude:double,longitude:double>", "boolean", bucket_seconds)
+    opened = opened.withColumn("first", F.when(F.col("result"), F.struct(*order, "place_id")))
+    stays = (with_neighbours(opened, "owner", order, "first", bucket_seconds)
+             .groupBy("owner", F.coalesce("first", "before").alias("first"))
+             .agg(F.count("*").alias("photos"), F.max("taken_at").alias("last_at"), F.max("after.taken_at").alias("next_at"))
+             .select("owner", "first.*", "photos", F.coalesce("next_at", "last_at").alias("end_at")))
+    return numbered(stays, "owner", order, "stay", bucket_seconds).select(
+        "owner", "stay", "place_id", F.col("taken_at").alias("start_at"), "end_at", "photos")
+
+
 # ---- runners over stored tables ---------------------------------------------------------
 
 def run_unplaced_photo_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,5 +120,9 @@ def run_travel_distances(spark: SparkSession, folder: str) -> DataFrame:
     return travel_distances(tables.photos(spark, folder), tables.places(spark, folder))
 
 
+def run_regional_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return regional_stays(tables.photos(spark, folder), tables.places(spark, folder))
+
+
 def run_trips_abroad(spark: SparkSession, folder: str) -> DataFrame:
     return trips_abroad(visits(tables.photos(spark, folder), tables.places(spark, folder)))

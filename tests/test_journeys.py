@@ -7,11 +7,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from roamlytics.functions import great_circle_km
+from roamlytics.functions import distance_km, great_circle_km, parse_taken_at
 from roamlytics.operators.neighbours import nearest_in_time, numbered, with_neighbours
+from roamlytics.operators.ordered import fold_in_order
 from roamlytics.operators.numbering import numbered_rows
 from roamlytics.operators.pairs import pairs_within
-from roamlytics.plans import journeys, sql
+from roamlytics.plans import journeys, sql, travel
+from roamlytics.sources import tables
 from tests.conftest import duck_rows
 
 START = dt.datetime(2010, 1, 1)
@@ -103,3 +105,49 @@ def test_trips_at_both_ends_of_a_history(spark, bucket):
     visits = spark.createDataFrame(rows, "owner string, country string, start_at timestamp_ntz, end_at timestamp_ntz, seconds long")
     got = [(r.trip, r.days, r.countries) for r in journeys.trips_abroad(visits, bucket).orderBy("trip").collect()]
     assert got == [(1, 2.0, ["Peru", "Chile"]), (2, 1.0, ["Peru"]), (3, 2.0, ["Spain", "Italy"])]
+
+
+@pytest.mark.parametrize("bucket", [20, 86400])
+def test_a_function_sees_each_row_after_the_one_before(spark, bucket):
+    def change(state, row):  # whether the value changed, whatever lies between
+        value = row["v"] or (state or {}).get("v")
+        return {"v": value}, (state or {}).get("v") != value
+
+    rows = observations(5) + [("quiet", START + dt.timedelta(seconds=10 * k), "x" if k == 0 else None, 1000 + k) for k in range(30)]
+    df = spark.createDataFrame(rows, "owner string, at timestamp_ntz, v string, id int")
+    got = {r.id: r.result for r in fold_in_order(df, "owner", ["at", "id"], change, "struct<v:string>", "boolean", bucket).collect()}
+    states: dict = {}
+    for owner, at, v, i in sorted(rows, key=lambda r: (r[1], r[3])):
+        states[owner], result = change(states.get(owner), {"v": v})
+        assert got.pop(i) == result
+    assert not got
+
+
+def test_ordered_function_finds_the_visits(spark, sf_small):
+    def opens(state, row):
+        return {"country": row["country"]}, state is None or state["country"] != row["country"]
+
+    placed = tables.placed_photos(tables.photos(spark, sf_small), tables.place_name_countries(tables.places(spark, sf_small)))
+    starts = fold_in_order(placed.select("owner", "taken_at", "country", "photo_id").distinct(), "owner", ["taken_at", "country", "photo_id"], opens,
+                           "struct<country:string>", "boolean", 30 * 86400).where("result")
+    visits = travel.run_visits(spark, sf_small)
+    assert sorted(map(tuple, starts.select("owner", "taken_at", "country").collect())) == sorted(
+        map(tuple, visits.select("owner", "start_at", "country").collect()))
+
+
+def test_regional_stays_match_direct_computation(spark, odd_dir):
+    places = {r.place_id: r for r in tables.places(spark, odd_dir).where("latitude between -90 and 90 and longitude between -180 and 180").collect()}
+    photos = tables.photos(spark, odd_dir).select("owner", parse_taken_at("date_taken").alias("at"), "photo_id", "place_id").distinct()
+    want, current = [], None
+    for owner, at, _, place_id in sorted(tuple(r) for r in photos.where("at is not null and place_id is not null").collect()):
+        if place_id not in places:
+            continue
+        here = places[place_id].latitude, places[place_id].longitude
+        if current is None or want[-1][0] != owner or distance_km(*current, *here) > 50:
+            same = bool(want) and want[-1][0] == owner
+            if same:
+                want[-1][4] = at
+            want.append([owner, want[-1][1] + 1 if same else 1, place_id, at, at, 0])
+            current = here
+        want[-1][4], want[-1][5] = at, want[-1][5] + 1
+    assert sorted(map(list, journeys.run_regional_stays(spark, odd_dir).collect())) == want
