@@ -3,9 +3,11 @@
 Some questions need a step from row to row that no window expresses, such as "how far is this photo from
 where the current stay began?".  One key may hold a third of all rows, so its rows are cut into time
 buckets that run at the same time.  What a bucket needs from the one before it is only a small state.
-At first every bucket runs without one; where the state that the previous bucket then hands over is
-another than the one assumed, the bucket runs again, until all agree.  Most functions forget where they
-came from within a bucket or two, so few buckets run more than twice.
+At first every bucket runs without one.  Where the state that the previous bucket then hands over is
+another than the one assumed, the bucket runs again, together with its neighbours, one after the other;
+such stretches get eight times longer each time, until all buckets agree.  A function that soon forgets
+where it came from runs about twice over a busy key's rows, in many tasks; one that never forgets ends as
+one pass over each key.
 """
 
 from __future__ import annotations
@@ -28,29 +30,33 @@ from roamlytics.session import checkpoint_root
 # Functions sent to the executors carry their code along, so the library need not be installed there.
 register_pickle_by_value(roamlytics)
 
+LONGER = 8  # by this factor the stretches of buckets grow that run one after the other
+
 Step = Callable[[dict[str, Any] | None, dict[str, Any]], tuple[dict[str, Any] | None, Any]]
 
 
 def _folded(step: Step, key: str, schema: StructType, each_row: bool):
-    """Run ``step`` over sorted buckets; gives a result for each row, or each bucket's last state."""
+    """Run ``step`` over sorted stretches of buckets; gives a result for each row, or each bucket's states."""
     arrow = to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, None
+        bucket, stretch, before, state = None, None, None, None
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                bucket, given = (row[key], row.pop("_bucket")), row.pop("_state")
-                if bucket != current:
-                    if current is not None and not each_row:
-                        found.append({key: current[0], "_bucket": current[1], "_out": state})
-                    current, state = bucket, given
+                own, given = (row[key], row.pop("_bucket")), row.pop("_state")
+                if own != bucket:
+                    if bucket is not None and not each_row:
+                        found.append({key: bucket[0], "_bucket": bucket[1], "_state": before, "_out": state})
+                    state = state if (row[key], row["_stretch"]) == stretch else given
+                    bucket, stretch, before = own, (row[key], row["_stretch"]), state
+                del row["_stretch"]
                 state, result = step(state, row)
                 if each_row:
                     found.append({**row, "result": result})
             yield pa.RecordBatch.from_pylist(found, arrow)
-        if current is not None and not each_row:
-            yield pa.RecordBatch.from_pylist([{key: current[0], "_bucket": current[1], "_out": state}], arrow)
+        if bucket is not None and not each_row:
+            yield pa.RecordBatch.from_pylist([{key: bucket[0], "_bucket": bucket[1], "_state": before, "_out": state}], arrow)
     return work
 
 
@@ -61,27 +67,32 @@ def fold_in_order(rows: DataFrame, key: str, order: Sequence[str], step: Step, s
     ``step(state, row)`` gets the state after the key's previous row (None at its first) and the row as a
     dictionary, and returns the new state and the row's result.  It must depend on nothing else.  ``state`` and
     ``result`` are their Spark types.  ``order`` is a total order of a key's rows; its first column is a
-    TIMESTAMP_NTZ.  Keep out of the state what never stops changing, such as a running number: each
-    bucket would have to wait for the one before it.
+    TIMESTAMP_NTZ.  Keep out of the state what never stops changing, such as a running number, or no
+    bucket can do without the one before it.
     """
     checkpoint_root(rows.sparkSession)
     bucketed = rows.withColumn("_bucket", F.floor(epoch_seconds(order[0]) / F.lit(bucket_seconds))).checkpoint()
 
     def run(given: DataFrame, each_row: bool) -> DataFrame:
-        joined = bucketed.join(given, [key, "_bucket"]).repartition(key, "_bucket").sortWithinPartitions(key, "_bucket", *order)
+        stretches = (bucketed.join(given, [key, "_bucket"]).repartition(key, "_stretch")
+                     .sortWithinPartitions(key, "_stretch", "_bucket", *order))
         if each_row:
             schema = StructType([*rows.schema, StructField("result", DataType.fromDDL(result))])
         else:
-            schema = StructType([rows.schema[key], bucketed.schema["_bucket"], StructField("_out", DataType.fromDDL(state))])
-        return joined.select(*rows.columns, "_bucket", "_state").mapInArrow(_folded(step, key, schema, each_row), schema)
+            kind = DataType.fromDDL(state)
+            schema = StructType([rows.schema[key], bucketed.schema["_bucket"], StructField("_state", kind), StructField("_out", kind)])
+        return stretches.select(*rows.columns, "_bucket", "_stretch", "_state").mapInArrow(_folded(step, key, schema, each_row), schema)
 
-    assumed = bucketed.select(key, "_bucket").distinct().withColumn("_state", F.lit(None).cast(state))
-    states = assumed.join(run(assumed, False), [key, "_bucket"]).checkpoint()
+    alone = F.col("_bucket").alias("_stretch")
+    buckets = bucketed.select(key, "_bucket").distinct()
+    states = run(buckets.select("*", alone, F.lit(None).cast(state).alias("_state")), False).checkpoint()
+    width = 1
     while True:
-        over = f"OVER (PARTITION BY `{key}` ORDER BY _bucket)"
-        judged = states.withColumn("_true", F.expr(f"lag(_out) {over}"))
-        again = judged.where(~F.col("_true").eqNullSafe(F.col("_state"))).select(key, "_bucket", F.col("_true").alias("_state")).checkpoint()
+        width *= LONGER
+        judged = (states.withColumn("_true", F.expr(f"lag(_out) OVER (PARTITION BY `{key}` ORDER BY _bucket)"))
+                  .withColumn("_stretch", F.floor(F.col("_bucket") / width)))
+        wrong = judged.where(~F.col("_true").eqNullSafe(F.col("_state"))).select(key, "_stretch").distinct()
+        again = judged.join(wrong, [key, "_stretch"]).select(key, "_bucket", "_stretch", F.col("_true").alias("_state")).checkpoint()
         if again.isEmpty():
-            return run(states.drop("_out"), True)
-        renewed = again.join(run(again, False), [key, "_bucket"])
-        states = states.join(again.select(key, "_bucket"), [key, "_bucket"], "left_anti").unionByName(renewed).checkpoint()
+            return run(states.select(key, "_bucket", alone, "_state"), True)
+        states = states.join(again.select(key, "_bucket"), [key, "_bucket"], "left_anti").unionByName(run(again, False)).checkpoint()
