@@ -7,14 +7,11 @@ pipeline of them can be rerun and ends with the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roamlytics.functions.text import drop_trailing_cr
 from roamlytics.sources.files import TEXT_OPTIONS
 
-PHOTO_TABLE_COLUMNS = ("photo_id STRING, owner STRING, tags STRING, date_taken STRING, "
-                       "place_id STRING, accuracy INT")
+PHOTO_TEXTS = ("photo_id", "owner", "tags", "date_taken", "place_id")
 
 
 def create_database(spark: SparkSession, db: str, location: str | None = None) -> None:
@@ -32,29 +29,24 @@ def drop_objects(spark: SparkSession, db: str, tables: tuple[str, ...] = (), vie
 
 
 def declare_photo_table(spark: SparkSession, db: str, table: str, folder: str) -> DataFrame:
-    """Declare an external tab-separated photo table over ``folder`` and return all of it.
+    """Declare an external photo table over the tab-separated files in ``folder`` and return all of it.
 
-    No quoting and no header handling: every non-blank line is a row, an empty field is
+    No quoting and no header handling: every line but an empty one is a row, an empty field is
     empty text, missing trailing fields are null, fields past the sixth are ignored and
     ``accuracy`` is null unless an integer.  Dropping the table leaves the files in place.
 
-    Spark's delimited reader cannot tell an empty field from a missing one, so the table
-    also keeps, in ``_line``, the raw text of every line that is not a clean six-field
-    record; such rows take their text fields from that line, and clean rows read a null
-    text field as the empty field it was.
+    The table holds the lines as they are, because Spark's delimited reader drops lines of only
+    tabs and can't tell an empty field from a missing one; the view ``<table>_v`` holds their fields.
     """
     spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
-    spark.sql(f"""CREATE TABLE {db}.{table} ({PHOTO_TABLE_COLUMNS}, _line STRING)
-                  USING csv OPTIONS (sep '\t', quote '', escape '', header 'false', lineSep '\n', mode 'PERMISSIVE',
-                                     columnNameOfCorruptRecord '_line', recursiveFileLookup 'true')
-                  LOCATION '{folder}'""")
-    rows = spark.table(f"{db}.{table}")
-    fields = F.split(drop_trailing_cr("_line"), "\t", -1)
-    accuracy = F.get(fields, 5)
-    accuracy = F.when(accuracy.rlike(r"^[+-]?\d+\z"), accuracy.try_cast("int"))
-    text = [F.when(F.col("_line").isNull(), F.coalesce(F.col(c), F.lit(""))).otherwise(F.get(fields, i)).alias(c)
-            for i, c in enumerate(["photo_id", "owner", "tags", "date_taken", "place_id"])]
-    return rows.select(*text, F.when(F.col("_line").isNull(), F.col("accuracy")).otherwise(accuracy).alias("accuracy"))
+    spark.sql(f"""CREATE TABLE {db}.{table} (line STRING) USING text
+                  OPTIONS (lineSep '\n', recursiveFileLookup 'true') LOCATION '{folder}'""")
+    texts = ", ".join(f"get(fields, {i}) AS {c}" for i, c in enumerate(PHOTO_TEXTS))
+    spark.sql(rf"""CREATE OR REPLACE VIEW {db}.{table}_v AS
+                   SELECT {texts}, CASE WHEN get(fields, 5) RLIKE r'^[+-]?[0-9]+\z' THEN try_cast(get(fields, 5) AS INT) END AS accuracy
+                   FROM (SELECT split(text, '\t', -1) AS fields
+                         FROM (SELECT regexp_replace(line, r'\r\z', '') AS text FROM {db}.{table}) WHERE text <> '')""")
+    return spark.table(f"{db}.{table}_v")
 
 
 def overwrite_lookup_table(spark: SparkSession, db: str, table: str, rows: DataFrame) -> DataFrame:

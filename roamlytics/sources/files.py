@@ -1,9 +1,7 @@
-"""Text files in and out: fixed-schema line readers and versioned table writes."""
+"""Text files in and out: fixed-schema line readers and delimited tables."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
@@ -46,20 +44,3 @@ def write_text_table(df: DataFrame, out_dir: str, sep: str = "\t") -> None:
 def read_text_table(spark: SparkSession, in_dir: str, schema: str, sep: str = "\t") -> DataFrame:
     """Read back a folder written by ``write_text_table`` with its known schema."""
     return spark.read.schema(schema).options(**TEXT_OPTIONS).option("sep", sep).option("header", True).csv(in_dir)
-
-
-def replace_table_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
-    """Write ``df`` as a new version of an external Parquet table, then point the table at it.
-
-    The new version goes to a fresh folder under ``root``; only after it is complete does
-    the table's location switch to it, in one catalog operation.  A run stopped before
-    the switch leaves the table whole on its old version.
-    """
-    version = os.path.join(root, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=version, source="parquet")
-    return spark.table(table)

@@ -20,15 +20,17 @@ def test_external_table_drop_keeps_files(spark):
     folder = tempfile.mkdtemp(prefix="ext-")
     # made-up photo lines for the test
     spark.createDataFrame([("1\towner\ttag\t2020-01-01 00:00:00\tp1\t3",), ("2\towner",),
-                           ("3\towner\t\t2020-01-01 00:00:00\tp1\t 4",), ("4\towner\t\t\t\t\tx",)],
+                           ("3\towner\t\t2020-01-01 00:00:00\tp1\t 4",), ("4\towner\t\t\t\t\tx",),
+                           ("\t\t\t\t\t",), ("",), ("5\ta \\t b\t\t\t\t+6\textra\r",)],
                           "value string").write.mode("overwrite").text(folder)
     db = f"ext_{uuid.uuid4().hex[:8]}"
     catalog.create_database(spark, db, tempfile.mkdtemp(prefix="db-"))
     rows = sorted(map(tuple, catalog.declare_photo_table(spark, db, "photos_ext", folder).collect()))
-    assert rows == [("1", "owner", "tag", "2020-01-01 00:00:00", "p1", 3), ("2", "owner", None, None, None, None),
-                    ("3", "owner", "", "2020-01-01 00:00:00", "p1", None), ("4", "owner", "", "", "", None)]
+    assert rows == [("", "", "", "", "", None), ("1", "owner", "tag", "2020-01-01 00:00:00", "p1", 3), ("2", "owner", None, None, None, None),
+                    ("3", "owner", "", "2020-01-01 00:00:00", "p1", None), ("4", "owner", "", "", "", None),
+                    ("5", "a \\t b", "", "", "", 6)]
     spark.sql(f"DROP TABLE {db}.photos_ext")
-    assert spark.read.text(folder).count() == 4
+    assert spark.read.text(folder).count() == 7
 
 
 def test_first_visit_views_stack(spark, sf_small):
