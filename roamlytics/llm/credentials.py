@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roamlytics.llm.set_join import row_key
+from roamlytics.llm.set_join import columns_of, row_key
 from roamlytics.sources.tables import read_table
 
 # Kinds of parts in the order in which parts of one start are listed: pattern, the group that holds
@@ -27,10 +27,11 @@ KINDS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
     "login": (r"""(?i)\b(user|username|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]+)""", 2, 3, "name"),
     "endpoint": (r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", 0, 8, "endpoint"),
-    "opaque": (r"\b(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{32,}", 0, 32, "secret"),
+    "opaque": (r"\b[A-Za-z0-9+/_-]{32,}", 0, 32, "secret"),
 }
 # Characters without which a text can't match, looked for first because that is much cheaper.
 NEEDED = {"assign": ":=", "login": ":=", "access": "K", "endpoint": "/", "opaque": "0123456789"}
+WITH_DIGIT = ("opaque",)  # kinds whose values must hold a digit
 STRONG = ("assign", "access", "hex")
 MASK = "[SECRET]"
 
@@ -40,11 +41,14 @@ def _matches(text: Column, kind: str) -> Column:
     pattern, group, least, _ = KINDS[kind]
     gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("long"))
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda x: F.length(x).cast("long"))
-    values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda x: F.length(x) >= least) if group else found
+    # Values are looked at only where the length of the whole match doesn't decide.
+    judged = group or kind in WITH_DIGIT
+    values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda x: (F.length(x) >= least) & (
+        x.rlike("[0-9]") if kind in WITH_DIGIT else F.lit(True))) if judged else found
     order = list(KINDS).index(kind)
     rows = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("size"), values.alias("value")), lambda x, i: F.struct(
         F.lit(order).alias("kind"), i.cast("long").alias("number"), x["gap"].alias("gap"), x["size"].alias("size"),
-        (x["value"] if group else x["value"] >= least).alias("valid")))
+        (x["value"] if judged else x["value"] >= least).alias("valid")))
     may_match = text.rlike(pattern)
     if kind in NEEDED:
         may_match = reduce(or_, (text.contains(c) for c in NEEDED[kind])) & may_match
@@ -130,10 +134,10 @@ def mask_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
     clear = F.when(F.col("start") >= F.col("reached"), F.struct("reached", "start"))  # what lies between two credentials
     clear = (parts.withColumn("reached", reached).groupBy(*names)
              .agg(F.sort_array(F.collect_list(clear)).alias("_clear"), F.max("end").alias("_reached")))
-    joined = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(clear, names, "left")
+    joined = docs.select("*", key.alias("_key")).select(*columns_of(docs), "_key.*").join(clear, names, "left")
     ends = F.concat("_clear", F.array(F.struct(F.col("_reached").alias("reached"), F.length("text").cast("long").alias("start"))))
     masked = F.array_join(_cut(F.col("text"), ends), MASK)
-    return joined.withColumn("text", F.when(F.col("_clear").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
+    return joined.withColumn("text", F.when(F.col("_clear").isNull(), F.col("text")).otherwise(masked)).select(columns_of(docs))
 
 
 def _cut(text: Column, ranges: Column) -> Column:

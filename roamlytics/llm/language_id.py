@@ -163,4 +163,4 @@ def keep_identified(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.withColumn("_found", identify("text", model)).where(F.col("_found.score") >= least_share).select(docs.columns)
+    return docs.withColumn("_found", identify("text", model)).where(F.col("_found.score") >= least_share).drop("_found")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamlytics.llm.groups import whole_groups
-from roamlytics.llm.set_join import row_key
+from roamlytics.llm.set_join import columns_of, row_key
 from roamlytics.llm.storage import saved
 from roamlytics.sources.tables import read_table
 
@@ -150,15 +150,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), keys: dict[str, C
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix`` takes it, with ``copy`` counting from 1."""
+    """The mixed corpus: each row of ``docs`` as often as ``mix`` takes it, with ``copy`` counting from 1.
+
+    An own column ``copy`` of ``docs`` is replaced.
+    """
     key = row_key()
     taken = (mix(docs, weights, {"_text_key_1": key["_text_key_1"], "_text_key_2": key["_text_key_2"]}).where("copies > 0")
              .groupBy("_text_key_1", "_text_key_2").agg(F.sum("copies").alias("_copies")))
     number = F.row_number().over(Window.partitionBy("_text_key_1", "_text_key_2").orderBy("_text_key_1"))
-    keyed = docs.select("*", key.alias("_key")).select(*docs.columns, "_key.*").join(taken, ["_text_key_1", "_text_key_2"])
+    keyed = docs.select("*", key.alias("_key")).select(*columns_of(docs, "copy"), "_key.*").join(taken, ["_text_key_1", "_text_key_2"])
     # Of rows that repeat each other, the first gets the copies of all.
     return (keyed.withColumn("_number", number).where("_number = 1")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("copy")))
+            .select(*columns_of(docs, "copy"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("copy")))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

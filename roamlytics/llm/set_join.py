@@ -168,6 +168,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99,
     return _classes(docs, threshold, recall, shingle_words, max_depth).drop("row_key")
 
 
+def columns_of(docs: DataFrame, without: str | None = None) -> list[F.Column]:
+    """The columns of ``docs``, whatever characters their names hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != without]
+
+
 def row_key() -> F.Column:
     """128 bits that name a document by its doc_id and text."""
     return F.struct(*(F.xxhash64(F.lit(k), "doc_id", F.col("doc_id").isNull(), "text").alias(f"_text_key_{k}") for k in (1, 2)))
@@ -234,8 +239,8 @@ def drop_similar(docs: DataFrame, **options) -> DataFrame:
     Columns are those of ``docs``.
     """
     keep = _classes(docs, **options).where("kept").select("row_key.*").distinct()
-    keyed = docs.select("*", row_key().alias("_key")).select(docs.columns + ["_key.*"])
-    return keyed.join(keep, ["_text_key_1", "_text_key_2"], "left_semi").dropDuplicates(["_text_key_1", "_text_key_2"]).select(docs.columns)
+    keyed = docs.select("*", row_key().alias("_key")).select(*columns_of(docs), "_key.*")
+    return keyed.join(keep, ["_text_key_1", "_text_key_2"], "left_semi").dropDuplicates(["_text_key_1", "_text_key_2"]).select(columns_of(docs))
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Word hashes and word shingles of Arrow text columns, computed on whole batches with numpy.
 
-A word is a maximal run of ASCII letters, ASCII digits and non-ASCII characters; everything
-else separates words.  Texts are expected in lower case (``lower`` in Spark).
+A word is a maximal run of letters, marks and digits; everything else separates words.  In scripts
+written without spaces between words, each character is a word.  Texts are expected in lower case
+(``lower`` in Spark).
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,12 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _IS_WORD = np.zeros(256, bool)
-_IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+# Blocks of scripts without spaces: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x33FFF))
+_LAST = 0x34000  # characters from here on, none of them letters, count as this one
+_SEPARATOR, _IN_WORD, _OWN_WORD = range(3)
 _powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
@@ -46,6 +54,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """What each character is to words: a separator, part of one, or one by itself."""
+    kinds = np.array([_IN_WORD if unicodedata.category(chr(c))[0] in "LMN" else _SEPARATOR for c in range(_LAST + 1)], np.uint8)
+    for low, high in _UNSPACED:
+        kinds[low:high + 1][kinds[low:high + 1] == _IN_WORD] = _OWN_WORD
+    return kinds
+
+
+def _mark_characters(data: np.ndarray, is_word: np.ndarray, starts: np.ndarray) -> None:
+    """Mark the bytes of all non-ASCII characters that belong to words, and where words of one character begin and end."""
+    first = np.flatnonzero(data >= 0xC0)
+    if not len(first):
+        return
+    sizes = 2 + (data[first] >= 0xE0) + (data[first] >= 0xF0)
+    code = data[first].astype(np.int64) & (0x7F >> sizes)
+    for k in range(1, 4):
+        longer = sizes > k
+        code[longer] = code[longer] << 6 | data[first[longer] + k] & 0x3F
+    kinds = _kinds()[np.minimum(code, _LAST)]
+    for k in range(4):
+        is_word[first[(sizes > k) & (kinds != _SEPARATOR)] + k] = True
+    own = kinds == _OWN_WORD
+    after = first[own] + sizes[own]
+    starts[first[own]] = True
+    starts[after[after < len(data)]] = True
+
+
 def slices(texts: pa.Array, most_bytes: int = 4 * PIECE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, cut into runs of at most ``most_bytes``; a longer text is a run of its own."""
     _, offsets = text_bytes(texts)
@@ -59,17 +95,14 @@ def slices(texts: pa.Array, most_bytes: int = 4 * PIECE_BYTES) -> Iterator[pa.Ar
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the n+1 offsets of the texts among them, and each word's first byte."""
     data, offsets = text_bytes(texts)
-    is_word = _IS_WORD[data]
+    is_word, breaks = _IS_WORD[data], np.zeros(len(data), bool)
+    _mark_characters(data, is_word, breaks)
+    breaks[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = is_word.copy()
-    starts[1:] &= ~is_word[:-1]
-    firsts = offsets[:-1][offsets[:-1] < len(data)]
-    starts[firsts] = is_word[firsts]
-    starts = np.flatnonzero(starts)
-    ends = np.ones(len(data), bool)
-    ends[:-1] = ~is_word[1:]
-    lasts = firsts[firsts > 0] - 1
-    ends[lasts] = True
-    ends = np.flatnonzero(ends & is_word) + 1
+    starts[1:] &= ~is_word[:-1] | breaks[1:]
+    ends = is_word.copy()
+    ends[:-1] &= ~is_word[1:] | breaks[1:]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):  # a piece holds whole words, and at least one

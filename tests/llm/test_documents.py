@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roamlytics.llm import credentials, decontaminate, language_id, mixing, passages, set_join, surrogates
+from roamlytics.llm import credentials, decontaminate, language_id, mixing, passages, set_join, surrogates, words
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti", "vu") for b in ("ban", "del", "fir", "gos", "hum", "jat", "kel", "lum")]
 # Columns whose names the operators use themselves.
@@ -278,3 +278,44 @@ def test_empty_tables(docs):
                    credentials.find_credentials(empty), credentials.mask_credentials(empty), language_id.keep_identified(empty),
                    surrogates.replace_personal_data(empty, "k")):
         assert result.isEmpty()
+
+
+def test_words_of_every_script():
+    texts = ["naïve “quote”—dash", "你好，世界", "x你y", "ภาษา", None, "é", "カナー 東京2024", "हिन्दी भाषा", "𠀀a\U000E0100😀b"]
+    hashes, offsets, firsts = words.word_hashes(pa.array(texts))
+    data, bytes_at = words.text_bytes(pa.array(texts))
+    expected = [["naïve", "quote", "dash"], list("你好世界"), list("x你y"), list("ภาษา"), [], ["é"], [*"カナー東京", "2024"], ["हिन्दी", "भाषा"], ["𠀀", "a", "b"]]
+    assert np.diff(offsets).tolist() == [len(e) for e in expected]
+    flat = [w for e in expected for w in e]
+    assert all(bytes(data[at:]).startswith(w.encode()) for at, w in zip(firsts, flat, strict=True))
+    alone = {w: words.word_hashes(pa.array([w]))[0][0] for w in flat}
+    assert hashes.tolist() == [alone[w] for w in flat] and len(set(alone.values())) == len(alone)
+
+
+def test_copies_in_scripts_without_spaces(spark):
+    # Made-up texts: random characters of each script, and a copy with other punctuation and one other character.
+    draw, rows = random.Random(8), []
+    for low, high in ((0x4E00, 0x9000), (0x3041, 0x3090), (0xE01, 0xE2E)):
+        text = "".join(chr(draw.randrange(low, high)) for _ in range(600))
+        rows += [(len(rows), text), (len(rows) + 1, text[:300] + "。" + chr(low) + text[301:])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_links for r in set_join.similar_texts(frame).collect()] == [1] * 6
+    assert {r.doc_id for r in passages.shared_passages(frame).collect()} == set(range(6))
+    benchmark = spark.createDataFrame([(1, rows[0][1][100:140]), (2, rows[4][1][400:460])], "item_id long, text string")
+    leaks = decontaminate.find_leaks(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end) for r in leaks) == [(0, 1, 100, 140), (1, 1, 100, 140), (4, 2, 400, 460), (5, 2, 401, 461)]
+
+
+def test_opaque_secret_with_a_late_digit(spark):
+    # Made-up secrets: a digit after 60 letters counts, letters alone do not.
+    texts = [f"user: anna {'aBcDeF' * 10}7xyz", f"user: anna {'aBcDeF' * 10}"]
+    got = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.spans for r in got] == ["login:0:10,opaque:11:75", ""]
+
+
+def test_any_column_name(docs):
+    named = docs.where("doc_id < 12").withColumns({"meta.url": F.lit("u"), "copy": F.lit("mine"), "a`b": F.lit(1)})
+    for keep in (set_join.drop_similar, credentials.mask_credentials, language_id.keep_identified):
+        assert keep(named).columns == named.columns and keep(named).where("`meta.url` = 'u' AND copy = 'mine'").count()
+    mixed = mixing.take_mix(named)
+    assert mixed.columns == [c for c in named.columns if c != "copy"] + ["copy"] and mixed.where("copy = 1 AND `a``b` = 1").count()
