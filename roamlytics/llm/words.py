@@ -98,10 +98,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_word, breaks = _IS_WORD[data], np.zeros(len(data), bool)
     _mark_characters(data, is_word, breaks)
     breaks[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = is_word.copy()
-    starts[1:] &= ~is_word[:-1] | breaks[1:]
+    breaks[1:] |= is_word[1:] != is_word[:-1]
+    starts = is_word & breaks
     ends = is_word.copy()
-    ends[:-1] &= ~is_word[1:] | breaks[1:]
+    ends[:-1] &= breaks[1:]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     hashes = np.empty(len(starts), np.uint64)
     done = 0
