@@ -1,4 +1,4 @@
-"""Journeys of photo owners: distances, trips away from home, and where photos without a place were taken.
+"""Journeys of photo owners: distances, trips away from home, popular routes, and where photos without a place were taken.
 
 Dates, countries and visits are read as in ``plans.travel``.  All jobs order an owner's photos in time
 through ``operators.neighbours``, so an owner with a large share of all photos never sits in one task.
@@ -6,6 +6,8 @@ through ``operators.neighbours``, so an owner with a large share of all photos n
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from roamlytics.operators.neighbours import nearest_in_time, numbered, with_neig
 from roamlytics.operators.ordered import fold_in_order
 from roamlytics.operators.runs import DEFAULT_BUCKET_SECONDS
 from roamlytics.plans.travel import DAY, user_home_country, visits
+from roamlytics.session import checkpoint_root
 from roamlytics.sources import tables
 from roamlytics.sources.tables import place_name_countries
 
@@ -81,6 +84,33 @@ def trips_abroad(visit_df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         "owner", "trip", "started_at", "ended_at", days.alias("days"), "countries")
 
 
+def popular_routes(visit_df: DataFrame, least_share: float = 0.01, least_countries: int = 3,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Routes that at least two owners and ``least_share`` of all owners took: route, countries, owners.
+
+    A route is a sequence of countries that an owner visited one right after the other; its text joins
+    them by ' > '.  Routes grow by one country at a time: a longer one can be popular only where two
+    popular ones overlap, so unpopular stretches of a history are left early, and no task holds a history.
+    """
+    spark = visit_df.sparkSession
+    checkpoint_root(spark)
+    visit = numbered(visit_df.select("owner", "start_at", "country"), "owner", ["start_at", "country"], "visit", bucket_seconds)
+    taken = visit.select("owner", "visit", F.array("country").alias("stops")).checkpoint()
+    least = max(2, math.ceil(round(taken.select("owner").distinct().count() * least_share, 6)))
+    found = spark.createDataFrame([], "route string, countries int, owners long")
+    length = 1
+    while True:
+        popular = taken.select("stops", "owner").distinct().groupBy("stops").agg(F.count("*").alias("owners")).where(F.col("owners") >= least).checkpoint()
+        if popular.isEmpty():
+            return found
+        if length >= least_countries:
+            found = found.unionByName(popular.select(F.array_join("stops", " > ").alias("route"), F.lit(length).alias("countries"), "owners"))
+        taken = taken.join(popular, "stops", "left_semi")
+        following = taken.select("owner", (F.col("visit") - 1).alias("visit"), F.element_at("stops", -1).alias("next"))
+        taken = taken.join(following, ["owner", "visit"]).select("owner", "visit", F.array_append("stops", F.col("next")).alias("stops")).checkpoint()
+        length += 1
+
+
 def stay_opener(radius_km: float):
     """A step for ``fold_in_order``: whether a photo lies too far from the current stay's first one, and so opens the next."""
     def step(stay: dict | None, photo: dict) -> tuple[dict, bool]:
@@ -124,5 +154,9 @@ def run_regional_stays(spark: SparkSession, folder: str) -> DataFrame:
     return regional_stays(tables.photos(spark, folder), tables.places(spark, folder))
 
 
+def run_popular_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return popular_routes(visits(tables.photos(spark, folder), tables.places(spark, folder)))
+
+
 def run_trips_abroad(spark: SparkSession, folder: str) -> DataFrame:
     return trips_abroad(visits(tables.photos(spark, folder), tables.places(spark, folder)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from roamlytics.functions import (
     name_country,
     name_country_raw,
     parse_taken_at,
+    strip_ws,
     tag_list,
     url_country,
     url_country_decoded,
@@ -93,6 +94,35 @@ def top_places_per_country(photo_df: DataFrame, place_df: DataFrame, k: int = 5)
     return ranked.select("country", "rank", "place_id", "place_name", "photos")
 
 
+def place_areas(place_df: DataFrame) -> DataFrame:
+    """The areas each place lies in: place_id, area and part_of, the next wider area (null for a country).
+
+    A name such as 'Town, Region, Country' gives the areas 'Town, Region, Country', 'Region, Country' and
+    'Country'.  Empty parts of a name are left out; a place without a country lies in no area.
+    """
+    parts = F.filter(F.transform(F.split("place_name", ","), strip_ws), lambda part: part != "")
+    named = place_df.where(name_country("place_name").isNotNull()).select("place_id", parts.alias("parts"))
+
+    def area(first: Column) -> Column:
+        return F.array_join(F.slice("parts", first, F.size("parts")), ", ")
+    first = F.col("first")
+    return (named.select("place_id", "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("first"))
+            .select("place_id", area(first).alias("area"), F.when(first < F.size("parts"), area(first + 1)).alias("part_of")).distinct())
+
+
+def area_visitors(photo_df: DataFrame, place_df: DataFrame) -> DataFrame:
+    """Distinct owners and photos of each area, whatever the photos' dates: area, part_of, owners, photos.
+
+    Photos are counted per place and owner before they meet the areas, so what is repeated for each
+    level of an area is one row per place and owner, not one per photo.
+    """
+    counts = (unique_photos(photo_df, ["photo_id", "owner", "place_id"])
+              .groupBy("place_id", "owner").agg(F.count("*").alias("photos")))
+    per_owner = (counts.join(place_areas(place_df), "place_id")
+                 .groupBy("area", "part_of", "owner").agg(F.sum("photos").alias("photos")))
+    return per_owner.groupBy("area", "part_of").agg(F.count("*").alias("owners"), F.sum("photos").alias("photos"))
+
+
 def top_tags_per_country(photo_df: DataFrame, place_df: DataFrame, k: int = 10) -> DataFrame:
     """Per country, the k tags on the most distinct placed photos (ties by tag)."""
     tagged = (unique_photos(photo_df, ["photo_id", "place_id", "tags"])
@@ -185,6 +215,10 @@ def run_invalid_date_report(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_date_report(tables.photos(spark, folder))
 
 
+def run_area_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return area_visitors(tables.photos(spark, folder), tables.places(spark, folder))
+
+
 def run_top_places_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return top_places_per_country(tables.photos(spark, folder), tables.places(spark, folder))
 

@@ -151,3 +151,18 @@ def test_regional_stays_match_direct_computation(spark, odd_dir):
             current = here
         want[-1][4], want[-1][5] = at, want[-1][5] + 1
     assert sorted(map(list, journeys.run_regional_stays(spark, odd_dir).collect())) == want
+
+
+def test_popular_routes_of_any_length(spark):
+    # Made-up histories: three owners share a long way, one goes back and forth, ten more stay at home.
+    ways = {"a": "ABCDE", "b": "XABCDE", "c": "ABCDY", "d": "PQPQP", "e": "QPQ", **{f"home{k}": "H" for k in range(10)}}
+    rows = [(owner, START + dt.timedelta(days=k), country) for owner, way in ways.items() for k, country in enumerate(way)]
+    frame = spark.createDataFrame(rows, "owner string, start_at timestamp_ntz, country string")
+    expected = defaultdict(set)
+    for owner, way in ways.items():
+        for i in range(len(way)):
+            for j in range(i + 3, len(way) + 1):
+                expected[way[i:j]].add(owner)
+    for share, least in ((0.01, 2), (0.2, 3), (0.9, 14)):
+        got = {(r.route, r.countries, r.owners) for r in journeys.popular_routes(frame, share, bucket_seconds=86400).collect()}
+        assert got == {(" > ".join(way), len(way), len(owners)) for way, owners in expected.items() if len(owners) >= least}
