@@ -37,11 +37,11 @@ def update_by_key(spark: SparkSession, table: str, root: str, keys: Sequence[str
     """Merge ``changes`` into ``table``, which is made from ``base`` if missing, and return the table.
 
     ``merge`` takes stored rows and changes and returns the rows to store, at most one per ``keys``.
-    It gets all stored rows of each bucket that holds a key of ``changes``, so it must not remove the
-    last row of a bucket.  ``root`` is the folder of the table's files.  ``buckets`` counts only when
-    the table is made: choose it so that a usual update touches few of them.
+    It gets all stored rows of each bucket that holds a key of ``changes``.  ``root`` is the folder of
+    the table's files.  ``buckets`` counts only when the table is made: choose it so that a usual update
+    touches few of them.
     """
-    stored, versions = base, [""] * buckets
+    stored, versions, touched = base, [""] * buckets, []
     if spark.catalog.tableExists(table):
         versions = _versions(spark, table)
         of_key = _bucket(keys, len(versions))
@@ -56,6 +56,8 @@ def update_by_key(spark: SparkSession, table: str, root: str, keys: Sequence[str
     (merged.withColumn(BUCKET, _bucket(keys, len(versions))).withColumn(VERSION, F.lit(version)).hint("rebalance", F.col(BUCKET))
      .write.format("parquet").mode("append").partitionBy(BUCKET, VERSION).option("path", root).saveAsTable(f"{table}_files"))
     written = spark.table(f"{table}_files").where(F.col(VERSION) == version).select(BUCKET).distinct().collect()
+    for bucket in touched:
+        versions[bucket] = ""
     for row in written:
         versions[row[0]] = version
     columns = ", ".join(f"`{c}`" for c in merged.columns)
