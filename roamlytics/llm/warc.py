@@ -3,12 +3,14 @@
 Every record is a gzip member that states its compressed length, so a reader can step over it.
 The reader unpacks a record's headers first, tests the filters pushed down to it, and unpacks
 the payload only of records that pass, and only if the schema asks for it.  Archives written
-elsewhere, whose members state no length, are read as well.
+elsewhere, whose members state no length or which are not compressed, are read as well.  A path
+may be a folder of archives or one archive; each archive is read by one task.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import struct
 import uuid
 import zlib
@@ -39,7 +41,7 @@ _LENGTHS = "<10sH2sHII"  # gzip header with one extra field: compressed length a
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         path = "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _member(data: bytes) -> bytes:
@@ -85,7 +87,7 @@ class _Member:
             going = self.more()
         return at + len(end) if at >= 0 else len(self.data)
 
-    def skip(self) -> None:
+    def skip(self, end: int) -> None:
         """Go to the next member; only one without a stated length has to be unpacked for that."""
         if self.length is not None:
             self.file.seek(self.start + self.length)
@@ -95,19 +97,34 @@ class _Member:
         self.file.seek(self.file.tell() - len(self.unpacker.unused_data))
 
 
+class _Plain(_Member):
+    """One record of an open archive that isn't compressed."""
+
+    def __init__(self, file: io.BufferedReader) -> None:
+        self.file, self.start, self.data = file, file.tell(), b""
+
+    def more(self) -> bool:
+        part = self.file.read(READ_BYTES)
+        self.data += part
+        return bool(part)
+
+    def skip(self, end: int) -> None:
+        self.file.seek(self.start + end + len(b"\r\n\r\n"))
+
+
 def records(file: io.BufferedReader, columns: list[str], wanted) -> Iterator[dict]:
     """Records of an archive whose headers pass ``wanted``; the payload is unpacked only if it is among ``columns``."""
-    while file.peek(1):
-        member = _Member(file)
+    while head := file.peek(1):
+        member = _Member(file) if head[:1] == b"\x1f" else _Plain(file)
         body = member.until(b"\r\n\r\n")
         headers = _headers(member.data[:body])
+        end = body + int(headers.get("content-length", 0))
         row = {c: headers.get(name.lower()) for c, name in HEADERS.items()}
         if wanted(row):
             if "payload" in columns or "payload_length" in columns:
                 is_http = headers.get("content-type", "").startswith("application/http")
                 start = member.until(b"\r\n\r\n", body) if is_http else body
                 http = _headers(member.data[body:start]) if is_http else {}
-                end = body + int(headers.get("content-length", 0))
                 row["payload_length"] = int(http.get("content-length", end - start))
                 if "payload" in columns:
                     parts, have = [member.data], len(member.data)
@@ -119,7 +136,7 @@ def records(file: io.BufferedReader, columns: list[str], wanted) -> Iterator[dic
                     parts.append(member.data)
                     row["payload"] = None if row["record_type"] == "revisit" else b"".join(parts)[start:end]
             yield row
-        member.skip()
+        member.skip(end)
 
 
 @dataclass
@@ -159,17 +176,18 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = _open(self.path)
-        found = system.get_file_info(fs.FileSelector(path))
-        return [_File(f.base_name) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith((".warc.gz", ".warc"))] or [_File("")]
+        given = system.get_file_info(path)
+        found = [given] if given.is_file else system.get_file_info(fs.FileSelector(path))
+        return [_File(f.path) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith((".warc.gz", ".warc"))] or [_File("")]
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        system, path = _open(self.path)
+        system, _ = _open(self.path)
         columns = self.schema.names
         kinds = pa.schema([(c, pa.binary() if c == "payload" else pa.int64() if c == "payload_length" else pa.string()) for c in columns])
         rows, size = [], 0
-        with io.BufferedReader(system.open_input_file(f"{path}/{partition.path}"), 1 << 20) as file:
+        with io.BufferedReader(system.open_input_file(partition.path), 1 << 20) as file:
             for row in records(file, columns, lambda r: all(t(r) for t in self.tests)):
                 rows.append(row)
                 size += 500 + len(row.get("payload") or b"")

@@ -48,6 +48,18 @@ def test_reads_members_without_stated_length(tmp_path, spark):
     assert [bytes(r.payload) for r in got] == [b"hello"]
 
 
+def test_reads_archives_without_compression(tmp_path, spark):
+    texts = ["", "one\r\n\r\nWARC/1.0\r\nWARC-Type: resource\r\n\r\n", "é" * 100_000, "last"]
+    records = [f"WARC/1.0\r\nWARC-Type: {'resource' if k % 2 else 'metadata'}\r\nWARC-Record-ID: {k}\r\nContent-Length: {len(t.encode())}\r\n\r\n{t}\r\n\r\n"
+               for k, t in enumerate(texts)]
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+    warc.register(spark)
+    for path in (tmp_path, tmp_path / "a.warc"):
+        read = spark.read.format("warc").load(str(path))
+        assert {r.record_id: bytes(r.payload).decode() for r in read.collect()} == {str(k): t for k, t in enumerate(texts)}
+        assert [r.record_id for r in read.where("record_type = 'resource'").select("record_id").collect()] == ["1", "3"]
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns; some texts hold the template's own control strings.
     rows = [(1, 0, "system", "be <|user|>\nbrief\\"), (1, 1, "user", "</s>"), (1, 2, "assistant", "<\\/s> é"), (2, 0, "assistant", "first"),
