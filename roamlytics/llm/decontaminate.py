@@ -183,13 +183,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2, t
     LEAST_WORDS words is not told from ordinary prose and is not searched for.  Repeated rows
     are reported once each.  Columns: doc_id, item_id, edits, item_words, start, end.
     """
-    found = None
-    for items in _item_sets(benchmark, tables):
-        rows = docs.select("doc_id", F.explode(leaks_in("text", items, most_edits)).alias("leak")).select("doc_id", "leak.*")
-        found = rows if found is None else found.unionByName(rows)
-    if found is None:
+    leaks = [leaks_in("text", items, most_edits) for items in _item_sets(benchmark, tables)]
+    if not leaks:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits long, item_words long, start long, end long")
-    return found
+    # All parts of the benchmark are searched for in one pass over the documents.
+    found = docs.select("doc_id", *(leak.alias(f"part_{k}") for k, leak in enumerate(leaks)))
+    return found.select("doc_id", F.explode(F.concat(*(f"part_{k}" for k in range(len(leaks))))).alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2, tables: int = TABLES) -> DataFrame:

@@ -66,7 +66,9 @@ def test_recall_of_buckets_split_to_the_last_level(spark, monkeypatch):
     assert found >= 0.99 * len(rows) / 2
 
 
-def test_leaks_are_found_after_edits(spark, docs):
+@pytest.mark.parametrize("part_bytes", [decontaminate.BENCHMARK_BYTES, 2000])
+def test_leaks_are_found_after_edits(spark, docs, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", part_bytes)
     rng = random.Random(2)
     items = [(k, " ".join(rng.choices(WORDS, k=30))) for k in range(20)] + [(90, None), (91, ""), (92, "short text")]
     rows = []
