@@ -1,6 +1,7 @@
 """Physical plans have the intended shape: one photo shuffle for visits, partial top-k,
 size-based broadcast choice, and no Python evaluation anywhere in the jobs."""
 
+from roamlytics.operators import runs
 from roamlytics.plans import models, movies, photos, travel
 from roamlytics.sources import tables
 
@@ -21,6 +22,12 @@ def test_visits_shuffle_photos_once(spark, sf_medium):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_visits_deal_more_photos_to_more_tasks(spark, sf_medium, monkeypatch):
+    monkeypatch.setattr(runs, "ROWS_PER_TASK", 1000)
+    tasks = tables.photos(spark, sf_medium).count() // 1000
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan_text(travel.run_visits(spark, sf_medium))
+
+
 def test_top_movies_limit_before_shuffle(spark, sf_medium):
     df = movies.run_genre_top_movies(spark, sf_medium)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
