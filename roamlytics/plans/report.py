@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlytics.functions import epoch_seconds, parse_taken_at, url_country, url_country_raw
+from roamlytics.operators.runs import tasks_for
 from roamlytics.plans.travel import STATS_COLUMNS, stats_of_visits, visits_of_placed
 from roamlytics.session import work_dir
 from roamlytics.sources import catalog, tables
@@ -90,7 +91,7 @@ def visit_report(spark: SparkSession, db: str, db_location: str, photo_folder: s
     joined = (photos.select("photo_id", "owner", "place_id", parse_taken_at("date_taken").alias("taken_at"))
               .where(F.col("taken_at").isNotNull()).join(lookup, "place_id"))
     joined.createOrReplaceTempView("photo_place_v")
-    visits_of_placed(spark.table("photo_place_v")).createOrReplaceTempView("visit_durations_v")
+    visits_of_placed(spark.table("photo_place_v"), tasks=tasks_for(photos)).createOrReplaceTempView("visit_durations_v")
     stats = stats_of_visits(spark.table("visit_durations_v"))
     return catalog.overwrite_text_table(spark, db, "results", report_lines(stats), "answer")
 
