@@ -8,7 +8,7 @@ single task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamlytics.functions import decimal_or_null, name_country_raw, strip_ws, tag_list
@@ -106,6 +106,10 @@ def tag_country_model(photo_df: DataFrame, place_df: DataFrame, smoothing: float
     The tagged photos and the per (tag, country) counts are each read by several parts
     of the fit (priors, vocabulary size, scoring), so both are checkpointed once to the
     session's checkpoint folder rather than deduplicated and counted again per use.
+
+    A common tag occurs in most countries, so a row per photo, tag and country would be many
+    times the photos.  Only a row per photo and tag is shuffled, with the tag's countries in a
+    list as long as there are countries; it is taken apart where all tags of the photo are.
     """
     checkpoint_root(photo_df.sparkSession)
     data = photo_tags_and_labels(photo_df, place_df).checkpoint()
@@ -122,14 +126,20 @@ def tag_country_model(photo_df: DataFrame, place_df: DataFrame, smoothing: float
     # log P(country) and the smoothed log P(unseen tag | country)
     priors = label_totals.select(
         "label", F.log(F.col("docs") / docs).alias("prior"),
-        F.log(F.lit(smoothing) / (F.col("words") + F.lit(smoothing) * vocab)).alias("unseen"))
-    # per seen (tag, country): the gain over an unseen tag
-    gains = tag_counts.select("tag", "label", F.log1p(F.col("n") / F.lit(smoothing)).alias("gain"))
+        F.log(F.lit(smoothing) / (F.col("words") + F.lit(smoothing) * vocab)).alias("unseen"),
+        F.row_number().over(Window.orderBy("label")).cast("long").alias("number"))
+    priors = priors.checkpoint()  # one row per country
+    # Per tag its countries' numbers and counts, each pair in one long.
+    seen = (tag_counts.join(F.broadcast(priors.select("label", "number")), "label")
+            .groupBy("tag").agg(F.sort_array(F.collect_list(F.shiftleft("number", 40) + F.col("n"))).alias("seen")))
 
     photo_tags = targets.select("photo_id", F.size("tags").alias("k"), F.explode("tags").alias("tag"))
-    scored = (photo_tags.join(gains, "tag")
-              .groupBy("photo_id", "label").agg(F.sum("gain").alias("gain"), F.first("k").alias("k"))
-              .join(priors, "label")
+    # A seen tag's gain over an unseen one.
+    gain = F.log1p(F.col("pair").bitwiseAND((1 << 40) - 1) / F.lit(smoothing))
+    scored = (photo_tags.join(seen, "tag").select("photo_id", "k", "seen").repartition("photo_id")
+              .select("photo_id", "k", F.explode("seen").alias("pair"))
+              .groupBy("photo_id", F.shiftright("pair", 40).alias("number")).agg(F.sum(gain).alias("gain"), F.first("k").alias("k"))
+              .join(F.broadcast(priors), "number")
               .select("photo_id", "label", (F.col("prior") + F.col("k") * F.col("unseen") + F.col("gain"))
                       .alias("score")))
     best = top_k_per_group(scored, ["photo_id"], [F.desc("score"), F.asc("label")], 1).select(

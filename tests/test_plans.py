@@ -1,6 +1,8 @@
 """Physical plans have the intended shape: one photo shuffle for visits, partial top-k,
 size-based broadcast choice, and no Python evaluation anywhere in the jobs."""
 
+import re
+
 from roamlytics.operators import runs
 from roamlytics.plans import models, movies, photos, travel
 from roamlytics.sources import tables
@@ -63,6 +65,11 @@ def test_tag_model_reads_its_inputs_once(spark, sf_medium):
     assert "FileScan" not in plan_text(df)
 
 
+def test_tag_model_shuffles_no_row_per_photo_and_country(spark, sf_medium):
+    df = models.tag_country_model(tables.photos(spark, sf_medium), tables.places(spark, sf_medium))
+    assert not re.search(r"hashpartitioning\(photo_id#\d+, (label|number)", plan_text(df))
+
+
 def test_rating_model_reads_ratings_once(spark, sf_medium, monkeypatch):
     ratings = tables.ratings(spark, sf_medium)
     scans, store = [], type(ratings).checkpoint
