@@ -2,20 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from roamlytics.session import new_folder, saved
 
-from pyspark.sql import DataFrame, SparkSession
-
-from roamlytics.session import checkpoint_root
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for one run's data, unused so far, under the session's checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet and read it back: later steps reuse it, also after an executor is lost."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "saved"]

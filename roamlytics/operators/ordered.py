@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 import roamlytics
 from roamlytics.functions import epoch_seconds
 from roamlytics.operators.runs import DEFAULT_BUCKET_SECONDS
-from roamlytics.session import checkpoint_root
+from roamlytics.session import checkpoint_root, saved
 
 # Functions sent to the executors carry their code along, so the library need not be installed there.
 register_pickle_by_value(roamlytics)
@@ -36,19 +36,27 @@ Step = Callable[[dict[str, Any] | None, dict[str, Any]], tuple[dict[str, Any] |
 
 
 def _folded(step: Step, key: str, schema: StructType, each_row: bool):
-    """Run ``step`` over sorted stretches of buckets; gives a result for each row, or each bucket's states."""
+    """Run ``step`` over sorted stretches of buckets; gives a result for each row, or each bucket's states.
+
+    A row with ``_given`` only tells the state before its bucket, whose rows follow.
+    """
     arrow = to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, stretch, before, state = None, None, None, None
+        told, given = None, None
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                own, given = (row[key], row.pop("_bucket")), row.pop("_state")
+                own, there = (row[key], row.pop("_bucket")), row.pop("_state")
+                if row.pop("_given"):
+                    told, given = own, there
+                    continue
                 if own != bucket:
                     if bucket is not None and not each_row:
                         found.append({key: bucket[0], "_bucket": bucket[1], "_state": before, "_out": state})
-                    state = state if (row[key], row["_stretch"]) == stretch else given
+                    if (row[key], row["_stretch"]) != stretch:
+                        state = given if told == own else None
                     bucket, stretch, before = own, (row[key], row["_stretch"]), state
                 del row["_stretch"]
                 state, result = step(state, row)
@@ -67,32 +75,37 @@ def fold_in_order(rows: DataFrame, key: str, order: Sequence[str], step: Step, s
     ``step(state, row)`` gets the state after the key's previous row (None at its first) and the row as a
     dictionary, and returns the new state and the row's result.  It must depend on nothing else.  ``state`` and
     ``result`` are their Spark types.  ``order`` is a total order of a key's rows; its first column is a
-    TIMESTAMP_NTZ.  Keep out of the state what never stops changing, such as a running number, or no
+    TIMESTAMP_NTZ.  Copies of a row count once.  Keep out of the state what never stops changing, such as a running number, or no
     bucket can do without the one before it.
     """
     checkpoint_root(rows.sparkSession)
-    bucketed = rows.withColumn("_bucket", F.floor(epoch_seconds(order[0]) / F.lit(bucket_seconds))).checkpoint()
-
-    def run(given: DataFrame, each_row: bool) -> DataFrame:
-        stretches = (bucketed.join(given, [key, "_bucket"]).repartition(key, "_stretch")
-                     .sortWithinPartitions(key, "_stretch", "_bucket", *order))
+    # Stored in order, since neighbouring rows are much alike and so take little room in every later shuffle.
+    bucketed = saved(rows.withColumn("_bucket", F.floor(epoch_seconds(order[0]) / F.lit(bucket_seconds))).repartition(key, "_bucket")
+                     .dropDuplicates([key, "_bucket", *order]).sortWithinPartitions(key, "_bucket", *order), "bucketed")
+
+    def run(some: DataFrame, given: DataFrame | None, width: int, each_row: bool) -> DataFrame:
+        # States travel as rows of their own, so the rows are shuffled once and not joined.
+        both = some.select("*", F.lit(None).cast(state).alias("_state"), F.lit(False).alias("_given"))
+        if given is not None:
+            both = both.unionByName(given.select(key, "_bucket", "_state", F.lit(True).alias("_given")), allowMissingColumns=True)
+        stretches = (both.withColumn("_stretch", F.floor(F.col("_bucket") / width)).repartition(key, "_stretch")
+                     .sortWithinPartitions(key, "_stretch", "_bucket", F.desc("_given"), *order))
         if each_row:
             schema = StructType([*rows.schema, StructField("result", DataType.fromDDL(result))])
         else:
             kind = DataType.fromDDL(state)
             schema = StructType([rows.schema[key], bucketed.schema["_bucket"], StructField("_state", kind), StructField("_out", kind)])
-        return stretches.select(*rows.columns, "_bucket", "_stretch", "_state").mapInArrow(_folded(step, key, schema, each_row), schema)
+        return stretches.select(*rows.columns, "_bucket", "_stretch", "_state", "_given").mapInArrow(_folded(step, key, schema, each_row), schema)
 
-    alone = F.col("_bucket").alias("_stretch")
-    buckets = bucketed.select(key, "_bucket").distinct()
-    states = run(buckets.select("*", alone, F.lit(None).cast(state).alias("_state")), False).checkpoint()
+    states = run(bucketed, None, 1, False).checkpoint()
     width = 1
     while True:
         width *= LONGER
         judged = (states.withColumn("_true", F.expr(f"lag(_out) OVER (PARTITION BY `{key}` ORDER BY _bucket)"))
                   .withColumn("_stretch", F.floor(F.col("_bucket") / width)))
         wrong = judged.where(~F.col("_true").eqNullSafe(F.col("_state"))).select(key, "_stretch").distinct()
-        again = judged.join(wrong, [key, "_stretch"]).select(key, "_bucket", "_stretch", F.col("_true").alias("_state")).checkpoint()
+        again = judged.join(wrong, [key, "_stretch"]).select(key, "_bucket", F.col("_true").alias("_state")).checkpoint()
         if again.isEmpty():
-            return run(states.select(key, "_bucket", alone, "_state"), True)
-        states = states.join(again.select(key, "_bucket"), [key, "_bucket"], "left_anti").unionByName(run(again, False)).checkpoint()
+            return run(bucketed, states, 1, True)
+        some = bucketed.join(again.select(key, "_bucket"), [key, "_bucket"], "left_semi")
+        states = states.join(again.select(key, "_bucket"), [key, "_bucket"], "left_anti").unionByName(run(some, again, width, False)).checkpoint()

@@ -128,10 +128,10 @@ def regional_stays(photo_df: DataFrame, place_df: DataFrame, radius_km: float =
     Columns: owner, stay (1, 2, ... per owner), place_id of its first photo, start_at, end_at (when the
     next stay starts, or the owner's last photo) and photos.
     """
-    located = located_photos(photo_df, place_df).dropDuplicates(["photo_id"])
+    located = located_photos(photo_df, place_df)  # copies of a photo are dropped where it is put in order
     order = ["taken_at", "photo_id"]
     opened = fold_in_order(located, "owner", order, stay_opener(radius_km), "struct<latitude:double,longitude:double>", "boolean", bucket_seconds)
-    opened = opened.withColumn("first", F.when(F.col("result"), F.struct(*order, "place_id")))
+    opened = opened.select("owner", *order, F.when(F.col("result"), F.struct(*order, "place_id")).alias("first"))
     stays = (with_neighbours(opened, "owner", order, "first", bucket_seconds)
              .groupBy("owner", F.coalesce("first", "before").alias("first"))
              .agg(F.count("*").alias("photos"), F.max("taken_at").alias("last_at"), F.max("after.taken_at").alias("next_at"))

@@ -123,6 +123,15 @@ def test_a_function_sees_each_row_after_the_one_before(spark, bucket):
     assert not got
 
 
+def test_ordered_rows_are_stored_once_and_copies_dropped(spark):
+    rows = [("a", START + dt.timedelta(days=k), k) for k in range(5)]
+    df = spark.createDataFrame(rows * 3, "owner string, at timestamp_ntz, id int")
+    found = fold_in_order(df, "owner", ["at", "id"], lambda state, row: ({"n": 1}, state is None), "struct<n:int>", "boolean")
+    assert sorted((r.id, r.result) for r in found.collect()) == [(k, k == 0) for k in range(5)]
+    # A state is handed to its bucket as a row, so the ordered rows are shuffled once and not joined.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ordered_function_finds_the_visits(spark, sf_small):
     def opens(state, row):
         return {"country": row["country"]}, state is None or state["country"] != row["country"]
