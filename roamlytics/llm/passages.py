@@ -5,7 +5,10 @@ depends on nothing but the run, so documents that share it share the seed, whate
 Longer seeds, of which every 50 equal words hold one, are added: the more text there is, the likelier a
 few words occur in some unrelated document, too, while 20 words lead to one that shares a real passage.
 Each occurrence of a seed is matched with the seed's first one, and those in the first one's own document
-with the first one elsewhere.  For each two documents, matches in the same order form chains that cost
+with the first one elsewhere.  Two documents may share a passage of which every seed occurs earlier in
+other ones.  So where a long seed occurs in different surroundings, all runs of 50 words that hold it are
+matched in the same way: these are whole passages, whose first occurrence serves as well as any.  No two
+documents that share 50 equal words are missed.  For each two documents, matches in the same order form chains that cost
 their gaps; a Fenwick tree finds each match's best predecessor.  Chains are then aligned word by
 word: they grow outwards over replaced, missing and added words while enough words agree.
 """
@@ -27,9 +30,12 @@ from roamlytics.sources.tables import read_table
 SEED_WORDS = 5
 LONG_SEED_WORDS = 20
 LONG_SEED_STARTS = 31  # of so many neighbouring runs one is a long seed
+RUN_WORDS = LONG_SEED_WORDS + LONG_SEED_STARTS - 1  # so many equal words always hold a long seed
 GAP_COST = 0.25
 SHIFT = 4  # missing less added words up to which a growing end is followed
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+_EDGE = np.full(LONG_SEED_STARTS - 1, 1 << 16, np.uint64)  # stands beside a text; no word has this value
 GROWTH = 8  # a chain stops growing where its score has fallen by twice this much below its best
 
 
@@ -52,76 +58,110 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x
 
 
-def _grams(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the runs of ``size`` words that begin at the given places."""
-    hashes = np.full(len(at), size, np.uint64)
-    for k in range(size):
-        hashes = hashes * _FACTOR + words[at + k]
-    return mix(hashes)
+class _Runs:
+    """Hashes of a text's runs of words, each from two running sums, however long the run is."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * np.multiply.accumulate(np.full(len(words), _INVERSE)), out=self.sums[1:])
+        self.factors = np.multiply.accumulate(np.full(len(words), _FACTOR))
+
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the runs of ``size`` words that begin at the given places."""
+        return mix((self.sums[at + size] - self.sums[at]) * self.factors[at] + np.uint64(size))
 
 
 def _seeds(texts: pa.Array) -> pa.Array:
-    """Seeds (pos, hash) of texts given as words."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    """Seeds (pos, hash, around) of texts given as words.
+
+    For long seeds, around is a hash of all words that a run of ``RUN_WORDS`` words with the seed may hold.
+    """
+    places, hashes, arounds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     counts = [0]
     for text in texts.to_pylist():
         words = np.frombuffer(text, np.uint16).astype(np.uint64)
         pairs = mix(words[:-1] * _FACTOR + words[1:])
+        runs, edge = _Runs(np.concatenate((_EDGE, words, _EDGE))), len(_EDGE)
         found = 0
         if len(words) >= SEED_WORDS:
             starts = len(words) - SEED_WORDS + 1
             at = np.flatnonzero(pairs[:starts] == _sliding(pairs, SEED_WORDS - 1, np.minimum))
             places.append(at)
-            hashes.append(_grams(words, at, SEED_WORDS))
+            hashes.append(runs.hashes(at + edge, SEED_WORDS))
+            arounds.append(np.zeros(len(at), np.uint64))
             found = len(at)
-        if len(words) >= LONG_SEED_WORDS + LONG_SEED_STARTS - 1:
+        if len(words) >= RUN_WORDS:
             starts = len(words) - LONG_SEED_WORDS + 1
             least = _sliding(pairs[:starts], LONG_SEED_STARTS, np.minimum)
             around = np.pad(least, LONG_SEED_STARTS - 1)  # a run is chosen if it is the least of any neighbourhood
             at = np.flatnonzero(pairs[:starts] == _sliding(around, LONG_SEED_STARTS, np.maximum))
             places.append(at)
-            hashes.append(_grams(words, at, LONG_SEED_WORDS))
+            hashes.append(runs.hashes(at + edge, LONG_SEED_WORDS))
+            arounds.append(runs.hashes(at, LONG_SEED_WORDS + 2 * edge))
             found += len(at)
         counts.append(found)
-    seeds = pa.StructArray.from_arrays([pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))], ["pos", "hash"])
+    seeds = pa.StructArray.from_arrays([pa.array(np.concatenate(places), pa.int32()), *(pa.array(np.concatenate(h).view(np.int64)) for h in (hashes, arounds))],
+                                       ["pos", "hash", "around"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), seeds)
 
 
+def _runs(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    """All runs (pos, hash) of ``RUN_WORDS`` words that hold one of the long seeds at the given places."""
+    places, hashes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [0]
+    for text, held in zip(texts.to_pylist(), seeds.to_pylist(), strict=True):
+        words = np.frombuffer(text, np.uint16).astype(np.uint64)
+        at = np.unique(np.array(held)[:, None] - np.arange(LONG_SEED_STARTS))
+        at = at[(at >= 0) & (at <= len(words) - RUN_WORDS)]
+        places.append(at)
+        hashes.append(_Runs(words).hashes(at, RUN_WORDS))
+        counts.append(len(at))
+    runs = pa.StructArray.from_arrays([pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))], ["pos", "hash"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), runs)
+
+
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of seeds sorted by hash, row and pos, each occurrence with its partner.
 
     Only what the next batch needs is held back: the place of the current seed's first occurrence, and
     its further ones in that row until another row follows.
+
+    If the seeds have a column around, apart tells which occurrences may share more with others than with
+    their partner: those in other surroundings than the first one, and all if the first one's row has several.
     """
     none = np.zeros(0, np.int64)
-    hashes = rows = places = none
-    first: tuple[int, int, int] | None = None  # hash, row and pos of a seed that goes on and is in several rows
+    hashes = rows = places = arounds = none
+    first: tuple[int, int, int, int, bool] | None = None  # of a seed that goes on and is in several rows: hash, row, pos, around, several in that row
     for batch in batches:
-        hashes, rows, places = (np.concatenate((held, np.asarray(batch.column(c)))) for held, c in ((hashes, "hash"), (rows, "row"), (places, "pos")))
+        around = np.asarray(batch.column("around")) if "around" in batch.schema.names else np.zeros(batch.num_rows, np.int64)
+        hashes, rows, places, arounds = (np.concatenate(pair) for pair in (
+            (hashes, np.asarray(batch.column("hash"))), (rows, np.asarray(batch.column("row"))), (places, np.asarray(batch.column("pos"))), (arounds, around)))
         if not len(hashes):
             continue
         new = np.append(True, hashes[1:] != hashes[:-1])
         group = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        first_row, first_pos = rows[group], places[group]
+        several = np.append(~new[1:] & (rows[1:] == rows[:-1]), False)
+        first_row, first_pos, first_around, several = rows[group], places[group], arounds[group], several[group]
         if first and hashes[0] == first[0]:
             goes_on = group == 0
-            first_row[goes_on], first_pos[goes_on] = first[1:]
+            first_row[goes_on], first_pos[goes_on], first_around[goes_on], several[goes_on] = first[1:]
+        apart = (arounds != 0) & (several | (arounds != first_around))
         elsewhere = rows != first_row
         # The next occurrence in another row, for those in the first one's own row.
         after = np.append(np.where(elsewhere, np.arange(len(new)), len(new)), len(new))
         after = np.minimum.accumulate(after[::-1])[::-1][:-1]
         has_next = (after < len(new)) & (hashes[np.minimum(after, len(new) - 1)] == hashes)
-        own = ~elsewhere & has_next & (places != first_pos)
+        own = ~elsewhere & has_next & ((places != first_pos) | apart)
         partner = np.where(own, after, 0)
         other, other_pos = np.where(own, rows[partner], first_row), np.where(own, places[partner], first_pos)
         kept = own | elsewhere
-        yield pa.RecordBatch.from_pydict({"row": rows[kept], "pos": pa.array(places[kept], pa.int32()), "other": other[kept], "other_pos": pa.array(other_pos[kept], pa.int32())})
+        found = {"row": rows[kept], "pos": pa.array(places[kept], pa.int32()), "other": other[kept], "other_pos": pa.array(other_pos[kept], pa.int32())}
+        yield pa.RecordBatch.from_pydict(found | ({"apart": apart[kept]} if "around" in batch.schema.names else {}))
         last = group[-1]
         if elsewhere[last:].any():
-            first, held = (int(hashes[-1]), int(first_row[-1]), int(first_pos[-1])), len(new)
+            first, held = (int(hashes[-1]), int(first_row[-1]), int(first_pos[-1]), int(first_around[-1]), bool(several[-1])), len(new)
         else:
             first, held = None, last
-        hashes, rows, places = hashes[held:], rows[held:], places[held:].astype(np.int64)
+        hashes, rows, places, arounds = hashes[held:], rows[held:], places[held:].astype(np.int64), arounds[held:]
 
 
 def _chain(a: list[int], b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
@@ -264,14 +304,23 @@ def shared_passages(docs: DataFrame, least_words: int = 50, least_alike: float =
 
     One row for each passage: doc_id, start_word, end_word (exclusive), n_words and other_doc_id, a
     document that shares part of it.  Passages of one document that overlap or touch are one.
-    Case and punctuation don't matter; at most about a fifth of the words may differ.  Null, empty
+    Case and punctuation don't matter; at most about a fifth of the words may differ.  Every run of 50
+    equal words is found; passages with differences are found by the seeds left in them.  Null, empty
     and short texts have none.  Repeated rows share their whole text.
     """
     words = F.arrow_udf(_words, "binary").asNondeterministic()
     rows = saved(docs.select("doc_id", words(F.lower("text")).alias("words"), F.monotonically_increasing_id().alias("row")), "words")
-    seeds = rows.select("row", F.explode(F.arrow_udf(_seeds, "array<struct<pos int, hash long>>")("words")).alias("seed")).select("row", "seed.*")
-    # One shuffle serves both to find each seed's first occurrence and to match the others with it.
-    matches = seeds.repartition("hash").sortWithinPartitions("hash", "row", "pos").mapInArrow(_matches, "row long, pos int, other long, other_pos int")
+    seeds = rows.select("row", F.explode(F.arrow_udf(_seeds, "array<struct<pos int, hash long, around long>>")("words")).alias("seed")).select("row", "seed.*")
+    place = "row long, pos int, other long, other_pos int"
+
+    def matched(found: DataFrame, columns: str) -> DataFrame:
+        # One shuffle serves both to find each seed's first occurrence and to match the others with it.
+        return found.repartition("hash").sortWithinPartitions("hash", "row", "pos").mapInArrow(_matches, columns)
+
+    by_seed = saved(matched(seeds, f"{place}, apart boolean"), "matches")
+    apart = by_seed.where("apart").groupBy("row").agg(F.collect_list("pos").alias("seeds")).join(rows.select("row", "words"), "row")
+    runs = apart.select("row", F.explode(F.arrow_udf(_runs, "array<struct<pos int, hash long>>")("words", "seeds")).alias("run")).select("row", "run.*")
+    matches = by_seed.drop("apart").unionByName(matched(runs, place))
     around = least_words + 2 * GROWTH
     chains = saved(matches.repartition("row", "other").sortWithinPartitions("row", "other", "pos", "other_pos").mapInArrow(
         _chains, "row long, other long, places array<int>, other_places array<int>"), "chains")

@@ -209,6 +209,21 @@ def test_shared_passage_whose_pieces_occur_earlier(spark):
     assert {(r.doc_id, r.n_words // 10) for r in passages.shared_passages(frame).collect()} == {(27, 6), (28, 6)}
 
 
+def test_shared_passage_whose_long_pieces_occur_earlier_elsewhere(spark):
+    rng = random.Random(12)
+
+    def other(n: int) -> list[str]:
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    shared = other(60)
+    pieces = [" ".join(other(40) + shared[k:k + 20] + other(40)) for k in range(41)]
+    once, again = (" ".join(other(50) + shared + other(50)) for _ in range(2))
+    twice = " ".join(other(50) + shared + other(50) + shared)
+    for copies, want in (([once, again], [(41, 50), (42, 50)]), ([twice, once], [(41, 50), (41, 160), (42, 50)])):
+        frame = spark.createDataFrame(list(enumerate(pieces + copies)), "doc_id long, text string").coalesce(1)
+        assert sorted((r.doc_id, r.start_word) for r in passages.shared_passages(frame).collect() if r.n_words == 60) == want
+
+
 def test_matches_do_not_depend_on_batches():
     rng = np.random.default_rng(11)
     seeds = np.unique(np.stack((rng.integers(0, 40, 900), rng.integers(0, 9, 900), rng.integers(0, 6, 900)), axis=1), axis=0)
